@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from welfarecast.operators import areal, calls as C, mobility as M, social as S, towers as TW, usage as U
+from welfarecast.operators import areal, calls as C, mobility as M, sketches as SK, social as S, towers as TW, usage as U
 from welfarecast.session import new_run_dir, table_path
 from welfarecast.sources.sinks import read_csv, write_csv, write_stage
 from welfarecast.sources.tables import (
@@ -335,3 +335,11 @@ def monthly_tower_features_table(spark: SparkSession, root: str) -> DataFrame:
     panel = spark.read.parquet(out)
     return panel.select(F.col("period_start").cast("int").alias("period_start"), "home_tower_id",
                         *TW.FEATURE_COLUMNS)
+
+
+def approx_contact_count_table(spark: SparkSession, root: str) -> DataFrame:
+    return SK.approx_contact_count(_clean(spark, root))
+
+
+def approx_unique_towers_table(spark: SparkSession, root: str) -> DataFrame:
+    return SK.approx_unique_towers(_clean(spark, root))
