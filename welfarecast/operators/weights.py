@@ -24,7 +24,7 @@ LOGDET_ORDER = 24
 
 # Relative size below which further Chebyshev terms are dropped from the series for
 # (I - lambda S)^-1 used in the variance of lambda.
-SERIES_TOLERANCE = 1e-10
+SERIES_TOLERANCE = 1e-8
 
 
 def restrict_edges(edges: DataFrame, ids: DataFrame, id_col: str = "gnd_id") -> DataFrame:
@@ -79,9 +79,18 @@ def _combine(a: DataFrame, fa: float, b: DataFrame, fb: float) -> DataFrame:
     return both.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterate with a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)
+# Iterates are cached; every CHECKPOINT_EVERY-th one is also written to the shared
+# checkpoint folder, so a lost executor recomputes at most that many steps.
+CHECKPOINT_EVERY = 4
+
+
+def _persist(df: DataFrame, step: int = 0) -> DataFrame:
+    """Keep an iterate; cut the lineage with a reliable checkpoint every few steps."""
+    if step % CHECKPOINT_EVERY == 0:
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
 
 
 class ChebyshevBasis:
@@ -101,7 +110,7 @@ class ChebyshevBasis:
     def upto(self, k: int) -> list[DataFrame]:
         while len(self.terms) <= k:
             prev, cur = self.terms[-2], self.terms[-1]
-            self.terms.append(_persist(_combine(_matmul(self.s, cur), 2.0, prev, -1.0)))
+            self.terms.append(_persist(_combine(_matmul(self.s, cur), 2.0, prev, -1.0), len(self.terms)))
         return self.terms[: k + 1]
 
     def traces(self, order: int) -> list[float]:

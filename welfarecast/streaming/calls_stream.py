@@ -56,7 +56,8 @@ def start_clean_calls_stream(spark: SparkSession, source_dir: str, cells: DataFr
     return _trigger(writer, available_now).start()
 
 
-def _upsert_writer(table: str):
+def upsert_writer(table: str):
+    """foreachBatch function writing a batch as its own partition of the upsert log."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(f"{table}/batch_id={batch_id}"))
@@ -77,7 +78,7 @@ def start_usage_stream(spark: SparkSession, source_dir: str, cells: DataFrame, s
     """Maintain the six usage features per subscriber; changed subscribers are upserted."""
     clean = C.clean_calls(raw_call_stream(spark, source_dir, glob), cells, start, end)
     usage = U.usage_features(clean)
-    writer = (usage.writeStream.outputMode("update").foreachBatch(_upsert_writer(table))
+    writer = (usage.writeStream.outputMode("update").foreachBatch(upsert_writer(table))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
