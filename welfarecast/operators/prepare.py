@@ -107,7 +107,7 @@ def holdout(df: DataFrame, train: DataFrame, id_col: str = "gnd_id") -> DataFram
 
 def near_zero_variance(df: DataFrame, cols: Sequence[str], freq_cut: float = FREQ_CUT,
                        unique_cut: float = UNIQUE_CUT) -> DataFrame:
-    """Flag constant or nearly constant columns.
+    """Flag constant or nearly constant columns; NULL and NaN values are not counted.
 
     Values are counted per (column, value) after an unpivot; a window over each column's
     value counts picks the two most frequent.
@@ -115,7 +115,8 @@ def near_zero_variance(df: DataFrame, cols: Sequence[str], freq_cut: float = FRE
     cols = list(cols)
     n_rows = F.lit(df.count()).cast("double")
     long = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-            .unpivot([], cols, "column", "value").where(F.col("value").isNotNull()))
+            .unpivot([], cols, "column", "value")
+            .where(F.col("value").isNotNull() & ~F.isnan(F.col("value"))))
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("column").orderBy(F.col("cnt").desc(), F.col("value"))
     ranked = counts.withColumn("_r", F.row_number().over(w))
@@ -214,13 +215,14 @@ class Scaler:
 
 
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> Scaler:
-    """Mean and sample standard deviation of each column over its non-NULL values."""
+    """Mean and sample standard deviation of each column over its non-NULL, non-NaN values."""
     cols = list(cols)
     if not cols:
         return Scaler([], [], [])
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_samp(F.col(c)).alias(f"s{i}")]
+        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
     row = df.agg(*aggs).first()
     means = [row[f"m{i}"] for i in range(len(cols))]
     sds = [row[f"s{i}"] if row[f"s{i}"] is not None and not math.isnan(row[f"s{i}"]) else None

@@ -1,9 +1,12 @@
-"""Approximate distinct counts per subscriber with HyperLogLog++ sketches.
-
-Sketches merge on the map side, so a subscriber with millions of contacts costs one
-fixed-size sketch per task instead of a distinct set; the exact counts in
-:mod:`welfarecast.operators.social` and :mod:`welfarecast.operators.mobility` need a
-(subscriber, key) roll-up first.
+"""Approximate distinct counts per subscriber with Theta sketches.
+
+A Theta sketch keeps the smallest hashes of the values it sees, up to its nominal
+size, so it is exact for every subscriber with fewer distinct values than that and
+has a relative standard error of about ``2^(-lg/2)`` beyond it. Sketches merge on
+the map side: a subscriber with millions of contacts costs one bounded sketch per
+task instead of a distinct set, and nothing needs the (subscriber, key) roll-up that
+the exact counts in :mod:`welfarecast.operators.social` and
+:mod:`welfarecast.operators.mobility` build.
 """
 
 from __future__ import annotations
@@ -15,18 +18,22 @@ from pyspark.sql import functions as F
 
 from welfarecast.operators.usage import SUBSCRIBER, with_subscriber
 
-# Target relative standard deviation of the sketches; the worst case over many
-# subscribers stays well inside five per cent.
-SKETCH_RSD = 0.01
+# log2 of the sketch's nominal entries: exact below 16,384 distinct values, about
+# 0.8% relative standard error above, so five per cent is more than six errors away.
+SKETCH_LG_ENTRIES = 14
+
+
+def _estimate(col: str, lg: int):
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg)).cast("double")
 
 
-def approx_contact_count(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_contact_count(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER,
+                         lg: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct non-NULL other parties per subscriber (0 when there are none)."""
-    return with_subscriber(calls).groupBy(*keys).agg(
-        F.approx_count_distinct("other_id", rsd).cast("double").alias("contact_count_estimate"))
+    return with_subscriber(calls).groupBy(*keys).agg(_estimate("other_id", lg).alias("contact_count_estimate"))
 
 
-def approx_unique_towers(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_unique_towers(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER,
+                         lg: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct towers per subscriber."""
-    return with_subscriber(calls).groupBy(*keys).agg(
-        F.approx_count_distinct("tower_id", rsd).cast("double").alias("unique_tower_count_estimate"))
+    return with_subscriber(calls).groupBy(*keys).agg(_estimate("tower_id", lg).alias("unique_tower_count_estimate"))
