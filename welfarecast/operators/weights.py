@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from welfarecast.operators.joins import broadcast_if_small
+
 # Chebyshev order of the log-determinant series used by the error-model fits.
 LOGDET_ORDER = 24
 
@@ -83,34 +85,51 @@ def _combine(a: DataFrame, fa: float, b: DataFrame, fb: float) -> DataFrame:
 # checkpoint folder, so a lost executor recomputes at most that many steps.
 CHECKPOINT_EVERY = 4
 
+# Target rows per partition of a materialised sparse matrix (three numbers per row).
+ROWS_PER_PARTITION = 1_000_000
+
 
 def _persist(df: DataFrame, step: int = 0) -> DataFrame:
-    """Keep an iterate; cut the lineage with a reliable checkpoint every few steps."""
+    """Keep an iterate; cut the lineage with a reliable checkpoint every few steps.
+
+    Partitions are then merged (without a shuffle) to about ``ROWS_PER_PARTITION`` rows
+    each, so small matrices do not fan out into many tiny tasks downstream.
+    """
     if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
+        out = df.checkpoint(eager=True)
+    else:
+        out = df.persist()
+    rows = out.count()
+    target = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return out.coalesce(target) if out.rdd.getNumPartitions() > target else out
 
 
 class ChebyshevBasis:
     """The polynomials ``T_m(S)`` of one graph, materialised once each and shared.
 
     ``T_0`` is the identity over all ``ids`` (islands included, whose rows of S are
-    zero); ``T_m+1 = 2 S T_m - T_m-1`` is one edge join per step, checkpointed so the
-    plans stay short.
+    zero). ``S`` has one entry per edge, a bounded table, so it is broadcast after a
+    size check and each step ``T_m+1 = 2 S T_m - T_m-1`` is one map-side join plus
+    one shuffle that adds the two parts.
     """
 
     def __init__(self, s: DataFrame, ids: DataFrame, id_col: str = "gnd_id"):
         self.s = s.select("i", "j", "v")
+        self.s_b = broadcast_if_small(self.s.select(F.col("i").alias("_si"), F.col("j").alias("_sj"),
+                                                    F.col("v").alias("_sv")))
         eye = ids.select(F.col(id_col).alias("i")).distinct().select(
             "i", F.col("i").alias("j"), F.lit(1.0).alias("v"))
         self.terms: list[DataFrame] = [_persist(eye), _persist(self.s)]
 
+    def _step(self, prev: DataFrame, cur: DataFrame) -> DataFrame:
+        prods = cur.join(self.s_b, cur["i"] == F.col("_sj")).select(
+            F.col("_si").alias("i"), F.col("j"), (F.lit(2.0) * F.col("_sv") * F.col("v")).alias("v"))
+        both = prods.unionByName(prev.select("i", "j", (-F.col("v")).alias("v")))
+        return both.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
+
     def upto(self, k: int) -> list[DataFrame]:
         while len(self.terms) <= k:
-            prev, cur = self.terms[-2], self.terms[-1]
-            self.terms.append(_persist(_combine(_matmul(self.s, cur), 2.0, prev, -1.0), len(self.terms)))
+            self.terms.append(_persist(self._step(self.terms[-2], self.terms[-1]), len(self.terms)))
         return self.terms[: k + 1]
 
     def traces(self, order: int) -> list[float]:
@@ -119,29 +138,33 @@ class ChebyshevBasis:
         Traces up to ``K = ceil(order / 2)`` are read off the diagonals; higher ones use
         ``tr T_2m = 2 tr(T_m^2) - n`` and ``tr T_2m+1 = 2 tr(T_m T_m+1) - tr S`` (S is
         symmetric, so ``tr(T_a T_b)`` is the sum of elementwise products). All diagonals
-        come out of one job, all elementwise products out of another.
+        come out of one job; all elementwise products come out of one equi-join on
+        ``(i, j, m)``, each entry of ``T_h`` offered to ``T_h`` and ``T_h+1``.
         """
         k = max(1, math.ceil(order / 2))
         terms = self.upto(k)
-        diag = None
+        tagged = None
         for m, t in enumerate(terms):
-            part = t.where(F.col("i") == F.col("j")).select(F.lit(m).alias("m"), "v")
-            diag = part if diag is None else diag.unionByName(part)
-        got = {r["m"]: float(r["tr"] or 0.0) for r in diag.groupBy("m").agg(F.sum("v").alias("tr")).collect()}
+            part = t.select(F.lit(m).alias("m"), "i", "j", "v")
+            tagged = part if tagged is None else tagged.unionByName(part)
+        diag = tagged.where(F.col("i") == F.col("j")).groupBy("m").agg(F.sum("v").alias("tr"))
+        got = {r["m"]: float(r["tr"] or 0.0) for r in diag.collect()}
         traces = [got.get(m, 0.0) for m in range(k + 1)][: order + 1]
-        prods = None
-        for m in range(k + 1, order + 1):
-            h = m // 2
-            a, b = terms[h], terms[h + 1] if m % 2 else terms[h]
-            part = (a.select("i", "j", F.col("v").alias("av"))
-                    .join(b.select("i", "j", F.col("v").alias("bv")), ["i", "j"])
-                    .select(F.lit(m).alias("m"), (F.col("av") * F.col("bv")).alias("v")))
-            prods = part if prods is None else prods.unionByName(part)
-        if prods is not None:
-            sums = {r["m"]: float(r["p"] or 0.0) for r in prods.groupBy("m").agg(F.sum("v").alias("p")).collect()}
+        if order > k:
+            lows = sorted({m // 2 for m in range(k + 1, order + 1)})
+            left = (tagged.where(F.col("m").isin(lows))
+                    .select(F.col("m").alias("h"), "i", "j", F.col("v").alias("av"),
+                            F.explode(F.array(F.col("m"), F.col("m") + 1)).alias("m")))
+            pairs = left.join(tagged.select("m", "i", "j", F.col("v").alias("bv")), ["m", "i", "j"])
+            sums = {(r["h"], r["m"]): float(r["p"] or 0.0) for r in
+                    pairs.groupBy("h", "m").agg(F.sum(F.col("av") * F.col("bv")).alias("p")).collect()}
             n, tr_s = traces[0], traces[1]
             for m in range(k + 1, order + 1):
-                traces.append(2.0 * sums.get(m, 0.0) - (n if m % 2 == 0 else tr_s))
+                h = m // 2
+                if m % 2 == 0:
+                    traces.append(2.0 * sums.get((h, h), 0.0) - n)
+                else:
+                    traces.append(2.0 * sums.get((h, h + 1), 0.0) - tr_s)
         return traces
 
     def series(self, coefs: list[float]) -> DataFrame:
