@@ -25,6 +25,10 @@ from welfarecast.operators.weights import LogDet, spatial_lag
 
 INTERCEPT = "intercept"
 
+# Distance from the end of the lambda search interval within which an estimate counts
+# as lying on the boundary.
+BOUNDARY_MARGIN = 1e-3
+
 COEF_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
     T.StructField("std_error", T.DoubleType()), T.StructField("statistic", T.DoubleType()),
@@ -86,7 +90,23 @@ def build_design(df: DataFrame, weights: DataFrame, y: str, xs: Sequence[str], d
 
 
 def _solve(zz: np.ndarray, zy: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(zz, zy)
+    """Least-squares normal equations; the minimum-norm solution when ``zz`` is singular
+    (collinear columns, or fewer rows than columns)."""
+    try:
+        if np.linalg.cond(zz) < 1e12:
+            return np.linalg.solve(zz, zy)
+    except np.linalg.LinAlgError:
+        pass
+    return np.linalg.pinv(zz) @ zy
+
+
+def _inverse(zz: np.ndarray) -> np.ndarray:
+    try:
+        if np.linalg.cond(zz) < 1e12:
+            return np.linalg.inv(zz)
+    except np.linalg.LinAlgError:
+        pass
+    return np.linalg.pinv(zz)
 
 
 def _sse(gram: np.ndarray, k: int) -> tuple[np.ndarray, float]:
@@ -96,9 +116,17 @@ def _sse(gram: np.ndarray, k: int) -> tuple[np.ndarray, float]:
 
 
 def gaussian_loglik(sse: float, n: int) -> float:
+    """Concentrated Gaussian log-likelihood; NaN when the fit is exact or the sample empty."""
+    if n <= 0 or not sse > 0:
+        return float("nan")
     return -n / 2.0 * (math.log(2.0 * math.pi * sse / n) + 1.0)
 
 
+def _sqrt_diag(cov: np.ndarray) -> np.ndarray:
+    d = np.diag(cov).astype(float)
+    return np.where(d >= 0, np.sqrt(np.abs(d)), np.nan)
+
+
 @dataclass
 class Fit:
     """A fitted model: coefficients, their errors and the likelihood summary."""
@@ -143,8 +171,9 @@ def fit_least_squares(design: Design, name: str = "ols") -> Fit:
     """OLS (or SLX on a Durbin design): standard errors from ``SSE / (n - k)``."""
     k, n = design.k, design.n
     beta, sse = _sse(design.g, k)
-    cov = np.linalg.inv(design.g[:k, :k]) * (sse / (n - k))
-    se = np.sqrt(np.diag(cov))
+    dof = n - k
+    cov = _inverse(design.g[:k, :k]) * (sse / dof if dof > 0 else float("nan"))
+    se = _sqrt_diag(cov)
     return Fit(name, design.terms, beta, se, n, sse, gaussian_loglik(sse, n), k + 1, t_df=n - k)
 
 
@@ -177,9 +206,8 @@ def fit_spatial_error(design: Design, logdet: LogDet, trace_ata, name: str = "se
 
     def loglik(lam: float) -> float:
         _, sse = _sse(design.filtered(lam), k)
-        if sse <= 0:
-            return -math.inf
-        return logdet.value(lam) + gaussian_loglik(sse, n)
+        value = logdet.value(lam) + gaussian_loglik(sse, n)
+        return value if math.isfinite(value) else -math.inf
 
     grid = np.linspace(-bound, bound, 401)
     vals = [loglik(float(x)) for x in grid]
@@ -189,12 +217,19 @@ def fit_spatial_error(design: Design, logdet: LogDet, trace_ata, name: str = "se
     gram = design.filtered(lam)
     beta, sse = _sse(gram, k)
     sigma2 = sse / n
-    se = np.sqrt(np.diag(sigma2 * np.linalg.inv(gram[:k, :k])))
+    se = _sqrt_diag(sigma2 * _inverse(gram[:k, :k]))
     d1, d2 = logdet.derivatives(lam)
     tr_a, tr_aa = -d1, -d2
-    info = tr_aa + trace_ata(lam) - 2.0 * tr_a * tr_a / n
-    lam_se = math.sqrt(1.0 / info) if info > 0 else float("nan")
-    return Fit(name, design.terms, beta, se, n, sse, loglik(lam), k + 2, lam=lam, lam_se=lam_se,
+    ll = loglik(lam)
+    # The Wald error of lambda is undefined for a degenerate fit or an estimate on the
+    # boundary of the search interval.
+    if math.isfinite(ll) and abs(lam) < bound - BOUNDARY_MARGIN:
+        info = tr_aa + trace_ata(lam) - 2.0 * tr_a * tr_a / n
+        lam_se = math.sqrt(1.0 / info) if info > 0 else float("nan")
+    else:
+        lam_se = float("nan")
+    return Fit(name, design.terms, beta, se, n, sse, ll if math.isfinite(ll) else float("nan"), k + 2,
+               lam=lam, lam_se=lam_se,
                extra={"tr_a": tr_a, "tr_aa": tr_aa})
 
 
@@ -207,7 +242,10 @@ def intercept_only_loglik(design: Design) -> float:
 
 
 def nagelkerke(fit: Fit, l0: float) -> float:
-    return 1.0 - math.exp(-2.0 * (fit.log_likelihood - l0) / fit.n)
+    try:
+        return 1.0 - math.exp(-2.0 * (fit.log_likelihood - l0) / fit.n)
+    except (OverflowError, ZeroDivisionError):
+        return float("nan")
 
 
 # ---------------------------------------------------------------------------------------
@@ -228,7 +266,7 @@ def lm_tests(ols: Fit, design: Design, tr_wtw: float, tr_ww: float) -> list[tupl
     cz = design.c[:k, :k]                       # Z'WZ
     wzb_sq = b @ hz @ b
     zt_wzb = cz @ b
-    sse_wzb = wzb_sq - zt_wzb @ np.linalg.solve(design.g[:k, :k], zt_wzb)
+    sse_wzb = wzb_sq - zt_wzb @ _solve(design.g[:k, :k], zt_wzb)
     j = t + sse_wzb / s2
     lm_err = a_stat ** 2 / t
     lm_lag = b_stat ** 2 / j
@@ -265,7 +303,7 @@ def breusch_pagan(fit: Fit, design: Design) -> tuple[float, int, float]:
     cols = list(bz) + ["v"]
     gram, n = gram_matrix(rows, cols)
     k = len(terms)
-    gamma = np.linalg.solve(gram[:k, :k], gram[:k, k])
+    gamma = _solve(gram[:k, :k], gram[:k, k])
     ss_fit = float(gamma @ gram[:k, k])
     stat = n * ss_fit / float(gram[k, k])
     df = k - 1
