@@ -39,6 +39,13 @@ def share_columns(columns: Sequence[str], families: Sequence[str] = SHARE_FAMILI
             and not c.endswith("_other") and not c.endswith("_total")]
 
 
+def exclude_other(df: DataFrame, families: Sequence[str] = SHARE_FAMILIES) -> DataFrame:
+    """Take each family's ``_other`` count out of its ``_total`` and drop the ``_other`` column."""
+    updates = {f"{fam}_total": F.col(f"{fam}_total") - F.col(f"{fam}_other")
+               for fam in families if f"{fam}_other" in df.columns and f"{fam}_total" in df.columns}
+    return df.withColumns(updates).drop(*[f"{fam}_other" for fam in families if f"{fam}_other" in df.columns])
+
+
 def counts_to_shares(df: DataFrame, id_col: str = "gnd_id",
                      families: Sequence[str] = SHARE_FAMILIES) -> DataFrame:
     """Wide shares: each category count over ``<family>_total - <family>_other``.
@@ -55,8 +62,13 @@ def counts_to_shares(df: DataFrame, id_col: str = "gnd_id",
     return df.select(*out)
 
 
+def census_shares_wide(census: DataFrame, id_col: str = "gnd_id") -> DataFrame:
+    """Structure families dropped, ``other`` taken out of each total, counts turned to shares."""
+    return counts_to_shares(exclude_other(drop_families(census)), id_col)
+
+
 def census_shares_long(census: DataFrame, id_col: str = "gnd_id") -> DataFrame:
     """Shares in long form: one row per (region, column)."""
-    wide = counts_to_shares(census, id_col)
+    wide = census_shares_wide(census, id_col)
     cols = [c for c in wide.columns if c != id_col]
     return wide.unpivot([id_col], cols, "column", "share")

@@ -65,6 +65,17 @@ def join_model_inputs(mobile: DataFrame, satellite: DataFrame, target: DataFrame
         "gnd_id", *RAW_PREDICTORS, TARGET)
 
 
+def combine_sources(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
+    """Region features left-joined to satellite covariates (regions without satellite rows keep NULLs)."""
+    return mobile.select("gnd_id", *FEATURE_COLUMNS).join(
+        satellite.select("gnd_id", *SATELLITE_COLUMNS), "gnd_id", "left")
+
+
+def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with no missing value in ``cols``."""
+    return df.na.drop(how="any", subset=list(cols))
+
+
 def log_transform(df: DataFrame, log_cols: Sequence[str] = LOG_COLUMNS,
                   log1p_cols: Sequence[str] = LOG1P_COLUMNS) -> DataFrame:
     """``ln(x)`` for ``log_cols`` and ``ln(1 + x)`` for ``log1p_cols``, renamed ``<col>_log``.

@@ -344,3 +344,15 @@ def predict_out_of_sample(fit: Fit, frame: DataFrame, weights: DataFrame, xs: Se
         trend = trend + F.lit(float(b)) * col
     return base.select(F.col(id_col).alias("gnd_id"), trend.alias("fit"), trend.alias("trend"),
                        F.lit(0.0).alias("signal"))
+
+
+def stack_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Held-out predictions appended to the fitted ones (no de-duplication)."""
+    return train.unionByName(test)
+
+
+def attach_predictions(regions: DataFrame, predictions: DataFrame, id_col: str = "code_7") -> DataFrame:
+    """One row per region polygon, id as text; NULL predictions where nothing was predicted."""
+    ids = regions.select(F.col(id_col).alias("gnd_id"))
+    return ids.join(predictions, "gnd_id", "left").select(
+        F.col("gnd_id").cast("string").alias("gnd_id"), "fit", "trend", "signal")

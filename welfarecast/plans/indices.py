@@ -62,7 +62,7 @@ class RegionInputs:
         return self.tables["satellite_covariates"]
 
     def census_shares_wide(self) -> DataFrame:
-        return CS.counts_to_shares(self.tables["census_counts"])
+        return CS.census_shares_wide(self.tables["census_counts"])
 
     def census_model(self) -> PcaModel:
         def build():
@@ -80,7 +80,7 @@ class RegionInputs:
         return self._memo("satellite_model", lambda: fit_pca(self.satellite(), SATELLITE_COLUMNS))
 
     def joint_input(self) -> DataFrame:
-        return self.region_features().join(self.satellite().select("gnd_id", *SATELLITE_COLUMNS), "gnd_id", "left")
+        return PR.combine_sources(self.region_features(), self.satellite())
 
     def joint_model(self) -> PcaModel:
         return self._memo("joint_model", lambda: fit_pca(self.joint_input(), TW.FEATURE_COLUMNS + SATELLITE_COLUMNS))

@@ -279,7 +279,7 @@ class FinalModel:
         inputs = models.log_inputs()
         self.prepared = PR.prepare_model_frame(inputs, models.split())
         cols = [*self.prepared.kept, PR.TARGET]
-        frame = self.prepared.frame.where(all_not_null(cols))
+        frame = PR.complete_cases(self.prepared.frame, cols)
         self.complete = materialize(frame, models.run, "complete_model_frame")
         train = self.complete.where(F.col("split") == "train").select("gnd_id", *cols)
         self.study = SpatialStudy(train, models.edges(), PR.TARGET, self.prepared.kept)
@@ -290,10 +290,7 @@ class FinalModel:
         in_sample = s.predict_in_sample()
         test = self.complete.where(F.col("split") == "test").select("gnd_id", *self.prepared.kept)
         out_sample = s.predict_out_of_sample(test, self.m.edges())
-        stacked = in_sample.unionByName(out_sample)
-        polys = self.m.tables["gnd_polygons"].select(F.col("code_7").alias("gnd_id"))
-        return polys.join(stacked, "gnd_id", "left").select(
-            F.col("gnd_id").cast("string").alias("gnd_id"), "fit", "trend", "signal")
+        return R.attach_predictions(self.m.tables["gnd_polygons"], R.stack_predictions(in_sample, out_sample))
 
     def write(self) -> str:
         """Fit the comparison models and tests as well, then write the predictions CSV."""

@@ -18,15 +18,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "welfarecast", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    The web UI stays off; jobs are batch runs with no interactive use.
+    ``master`` defaults to the one configured by the deployment (``spark-submit``), and
+    to ``local[*]`` when none is. The web UI stays off; jobs are batch runs.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

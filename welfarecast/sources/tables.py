@@ -142,3 +142,29 @@ def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
         "gnd_polygons": read_polygons,
     }
     return {n: readers.get(n, read_parquet)(spark, table_path(root, n)) for n in names}
+
+
+def normalize_names(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Lower-case every column name, then apply ``renames`` (old lower-case name -> new)."""
+    lowered = df.toDF(*[c.lower() for c in df.columns])
+    return lowered.withColumnsRenamed(renames) if renames else lowered
+
+
+def read_regions(spark: SparkSession, path: str, id_col: str = "code_7", wkt_col: str = "geometry") -> DataFrame:
+    """Region polygons keyed by id, with their rings as arrays of (x, y) points.
+
+    Reads a Parquet table (or a headed CSV when the path ends in ``.csv``) holding WKT
+    POLYGON or MULTIPOLYGON text. ``rings`` lists every ring of every part in text
+    order; NULL geometries give a NULL ``rings``.
+    """
+    raw = (spark.read.option("header", True).csv(path) if path.endswith(".csv")
+           else spark.read.parquet(path))
+    text = F.regexp_replace(F.upper(F.col(wkt_col)), r"\s*([(),])\s*", "$1")
+    ring_texts = F.regexp_extract_all(text, F.lit(r"\(([^()]+)\)"), 1)
+    point = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    rings = F.transform(ring_texts, lambda ring: F.transform(
+        F.split(F.trim(ring), ","),
+        lambda xy: F.struct(F.split(F.trim(xy), " +").getItem(0).try_cast("double").alias("x"),
+                            F.split(F.trim(xy), " +").getItem(1).try_cast("double").alias("y"))))
+    return raw.select(F.col(id_col).cast("long").alias(id_col),
+                      F.when(F.col(wkt_col).isNotNull(), rings).cast(T.ArrayType(T.ArrayType(point))).alias("rings"))
