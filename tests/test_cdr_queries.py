@@ -39,6 +39,8 @@ CASES = [
     ("region_overlay_coverage", cdr.region_overlay_coverage_table, cdr_sql.REGION_OVERLAY_COVERAGE_SQL),
     ("region_features", cdr.region_features_table, cdr_sql.REGION_FEATURES_SQL),
     ("monthly_tower_features", cdr.monthly_tower_features_table, cdr_sql.MONTHLY_TOWER_FEATURES_SQL),
+    ("cdr_quality_report", cdr.cdr_quality_report_table, cdr_sql.CDR_QUALITY_REPORT_SQL),
+    ("subscriber_active_days", cdr.subscriber_active_days_table, cdr_sql.SUBSCRIBER_ACTIVE_DAYS_SQL),
 ]
 
 

@@ -59,7 +59,8 @@ def test_clean_calls_stream_restart(spark, arrivals):
     out = tempfile.mkdtemp(prefix="stream-")
     cells = load_tables(spark, data_dir("sf0.001"), "cell_lookup")["cell_lookup"]
     _run_twice(lambda src: CS.start_clean_calls_stream(spark, src, cells, PERIOD_START, PERIOD_END,
-                                                       f"{out}/sink", f"{out}/cp"), arrivals)
+                                                       f"{out}/sink", f"{out}/cp",
+                                                       max_files_per_trigger=1), arrivals)
     got = rows_of_spark(read_clean_calls(spark, f"{out}/sink"))
     want = rows_of_spark(_batch_clean(spark, arrivals))
     assert_same_rows(got, want)
@@ -69,7 +70,8 @@ def test_usage_stream_restart(spark, arrivals):
     out = tempfile.mkdtemp(prefix="stream-")
     cells = load_tables(spark, data_dir("sf0.001"), "cell_lookup")["cell_lookup"]
     _run_twice(lambda src: CS.start_usage_stream(spark, src, cells, PERIOD_START, PERIOD_END,
-                                                 f"{out}/usage", f"{out}/cp"), arrivals)
+                                                 f"{out}/usage", f"{out}/cp",
+                                                 max_files_per_trigger=1), arrivals)
     got = CS.read_upserts(spark, f"{out}/usage", ["subscriber_id"])
     want = U.usage_features(_batch_clean(spark, arrivals))
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
@@ -79,7 +81,8 @@ def test_home_tower_stream_restart(spark, arrivals):
     out = tempfile.mkdtemp(prefix="stream-")
     cells = load_tables(spark, data_dir("sf0.001"), "cell_lookup")["cell_lookup"]
     _run_twice(lambda src: CS.start_home_tower_stream(spark, src, cells, PERIOD_START, PERIOD_END,
-                                                      f"{out}/home", f"{out}/triples", f"{out}/cp"), arrivals)
+                                                      f"{out}/home", f"{out}/triples", f"{out}/cp",
+                                                      max_files_per_trigger=1), arrivals)
     got = CS.read_upserts(spark, f"{out}/home", ["subscriber_id"])
     want = M.home_tower(M.tower_rollup(_batch_clean(spark, arrivals)))
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))

@@ -7,7 +7,7 @@ the raw text column with literals and is pushed into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from welfarecast.functions.expressions import is_night
@@ -141,3 +141,29 @@ def attach_location(calls: DataFrame, towers: DataFrame) -> DataFrame:
 def subscribers(calls: DataFrame) -> DataFrame:
     """Distinct non-NULL subscriber ids, compared exactly."""
     return calls.select("subscriber_id").where(F.col("subscriber_id").isNotNull()).distinct()
+
+
+def quality_report(cdr: DataFrame, cells: DataFrame, start: int, end: int) -> DataFrame:
+    """Data quality of one delivery: one row per outcome (``kept``, ``out_of_period``,
+    ``unknown_cell``) with its row count, share of all raw rows and counts of rows with
+    a malformed call time, a NULL party, a zero or a negative duration.
+
+    One pass over the raw rows with a broadcast of the known cells.
+    """
+    known = broadcast_if_small(distinct_cells(cells).select(F.col("cellid").alias("_known_cell")).distinct())
+    joined = cdr.join(known, cdr["CELL_ID"] == known["_known_cell"], "left")
+    outcome = (F.when(~F.coalesce(in_period(start, end), F.lit(False)), F.lit("out_of_period"))
+               .when(F.col("_known_cell").isNull(), F.lit("unknown_cell"))
+               .otherwise(F.lit("kept")))
+    one = F.lit(1).cast("bigint")
+    malformed = ~F.coalesce(F.col("CALL_TIME").rlike("^[0-9]{14}$"), F.lit(False))
+    party_null = F.col("ANUMBER").isNull() | F.col("OTHER_NUMBER").isNull()
+    counts = joined.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.when(malformed, one)), F.lit(0).cast("bigint")).alias("malformed_time_rows"),
+        F.coalesce(F.sum(F.when(party_null, one)), F.lit(0).cast("bigint")).alias("null_party_rows"),
+        F.coalesce(F.sum(F.when(F.col("DURATION") == 0, one)), F.lit(0).cast("bigint")).alias("zero_duration_rows"),
+        F.coalesce(F.sum(F.when(F.col("DURATION") < 0, one)), F.lit(0).cast("bigint")).alias("negative_duration_rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select("outcome", "rows", (F.col("rows") / total).alias("share"), "malformed_time_rows",
+                         "null_party_rows", "zero_duration_rows", "negative_duration_rows")

@@ -55,3 +55,17 @@ def night_usage(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFrame
 
 def incoming_usage(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFrame:
     return usage_features(calls, keys).select(*keys, "incoming_call_count", "avg_incoming_call_duration")
+
+
+def active_days(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFrame:
+    """Distinct call dates per subscriber, distinct night-call dates, and the first and
+    last date seen. The (subscriber, date) roll-up is bounded by the days of the period,
+    so heavy callers cost no more than others."""
+    night = is_night("call_time_hhmm")
+    daily = (with_subscriber(calls).groupBy(*keys, "call_date_yyyymmdd")
+             .agg(F.max(night).alias("_night")))
+    return daily.groupBy(*keys).agg(
+        F.count("call_date_yyyymmdd").alias("active_days"),
+        F.count(F.when(F.col("_night"), F.col("call_date_yyyymmdd"))).alias("night_days"),
+        F.min("call_date_yyyymmdd").alias("first_date"),
+        F.max("call_date_yyyymmdd").alias("last_date"))

@@ -343,3 +343,12 @@ def approx_contact_count_table(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_unique_towers_table(spark: SparkSession, root: str) -> DataFrame:
     return SK.approx_unique_towers(_clean(spark, root))
+
+
+def cdr_quality_report_table(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root, "cdr_calls", "cell_lookup")
+    return C.quality_report(t["cdr_calls"], t["cell_lookup"], PERIOD_START, PERIOD_END)
+
+
+def subscriber_active_days_table(spark: SparkSession, root: str) -> DataFrame:
+    return U.active_days(_clean(spark, root))

@@ -265,3 +265,27 @@ MONTHLY_TOWER_FEATURES_SQL = f"""WITH {_ctes("jan", 20130101, 20130201)},
 SELECT 20130101 AS period_start, * FROM tower_features_jan
 UNION ALL
 SELECT 20130201 AS period_start, * FROM tower_features_feb"""
+
+CDR_QUALITY_REPORT_SQL = """
+WITH labelled AS (
+  SELECT r.*,
+         CASE WHEN CALL_TIME IS NULL OR CALL_TIME < '20130101000000' OR CALL_TIME >= '20130301000000'
+                THEN 'out_of_period'
+              WHEN CELL_ID IS NULL OR CELL_ID NOT IN (SELECT cellid FROM cell_lookup) THEN 'unknown_cell'
+              ELSE 'kept' END AS outcome
+  FROM cdr_calls r)
+SELECT outcome, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share,
+       count(*) FILTER (WHERE CALL_TIME IS NULL OR NOT regexp_full_match(CALL_TIME, '[0-9]{14}'))
+         AS malformed_time_rows,
+       count(*) FILTER (WHERE ANUMBER IS NULL OR OTHER_NUMBER IS NULL) AS null_party_rows,
+       count(*) FILTER (WHERE DURATION = 0) AS zero_duration_rows,
+       count(*) FILTER (WHERE DURATION < 0) AS negative_duration_rows
+FROM labelled GROUP BY outcome"""
+
+SUBSCRIBER_ACTIVE_DAYS_SQL = f"""WITH {_P_CLEAN}
+SELECT subscriber_id,
+       count(DISTINCT call_date_yyyymmdd) AS active_days,
+       count(DISTINCT CASE WHEN call_time_hhmm >= 2100 OR call_time_hhmm < 500 THEN call_date_yyyymmdd END)
+         AS night_days,
+       min(call_date_yyyymmdd) AS first_date, max(call_date_yyyymmdd) AS last_date
+FROM calls_p GROUP BY subscriber_id"""

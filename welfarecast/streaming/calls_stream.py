@@ -34,8 +34,12 @@ RAW_GLOB = "cdr_calls*.parquet"
 
 
 def raw_call_stream(spark: SparkSession, source_dir: str, glob: str = RAW_GLOB,
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Raw call files of ``source_dir`` as a stream, oldest file first, declared schema."""
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw call files of ``source_dir`` as a stream, oldest file first, declared schema.
+
+    ``max_files_per_trigger`` bounds a micro-batch; by default each batch takes every
+    file that has arrived.
+    """
     reader = spark.readStream.schema(CDR_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -48,9 +52,9 @@ def _trigger(writer, available_now: bool):
 
 def start_clean_calls_stream(spark: SparkSession, source_dir: str, cells: DataFrame, start: int, end: int,
                              sink: str, checkpoint: str, available_now: bool = True,
-                             glob: str = RAW_GLOB) -> StreamingQuery:
+                             glob: str = RAW_GLOB, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean streamed call legs and append them to a Parquet sink."""
-    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob), cells, start, end)
+    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob, max_files_per_trigger), cells, start, end)
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
@@ -74,9 +78,9 @@ def read_upserts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
 
 def start_usage_stream(spark: SparkSession, source_dir: str, cells: DataFrame, start: int, end: int,
                        table: str, checkpoint: str, available_now: bool = True,
-                       glob: str = RAW_GLOB) -> StreamingQuery:
+                       glob: str = RAW_GLOB, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain the six usage features per subscriber; changed subscribers are upserted."""
-    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob), cells, start, end)
+    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob, max_files_per_trigger), cells, start, end)
     usage = U.usage_features(clean)
     writer = (usage.writeStream.outputMode("update").foreachBatch(upsert_writer(table))
               .option("checkpointLocation", checkpoint))
@@ -98,9 +102,9 @@ def _home_writer(spark: SparkSession, triples_table: str, table: str):
 
 def start_home_tower_stream(spark: SparkSession, source_dir: str, cells: DataFrame, start: int, end: int,
                             table: str, triples_table: str, checkpoint: str, available_now: bool = True,
-                            glob: str = RAW_GLOB) -> StreamingQuery:
+                            glob: str = RAW_GLOB, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each subscriber's home tower current as night calls stream in."""
-    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob), cells, start, end)
+    clean = C.clean_calls(raw_call_stream(spark, source_dir, glob, max_files_per_trigger), cells, start, end)
     night = (U.with_subscriber(clean).where(is_night("call_time_hhmm"))
              .select("subscriber_id", "tower_id", "call_date_yyyymmdd")
              .dropDuplicates(["subscriber_id", "tower_id", "call_date_yyyymmdd"]))
