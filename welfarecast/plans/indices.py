@@ -45,14 +45,19 @@ class RegionInputs:
         return self._cache[key]
 
     def region_features(self) -> DataFrame:
-        """Region features from the staged CDR chain, written once per run."""
+        """Region features from the CDR chain, written once per run.
+
+        The clean calls are written as a stage; the three feature families are read
+        from it (column-pruned) and merged without writing their own stages, and the
+        tower and region tables are written for the passes that follow.
+        """
         def build():
             spark, root, run = self.spark, self.root, self.run
             clean = cdr.clean_calls_job(spark, table_path(root, "cdr_calls"), table_path(root, "cell_lookup"),
                                         cdr.PERIOD_START, cdr.PERIOD_END, run)
-            stages = cdr.feature_stages_job(spark, clean, table_path(root, "tower_locations"),
-                                            cdr.PERIOD_START, cdr.PERIOD_END, run)
-            towers = materialize(TW.tower_means(cdr.merge_stages(spark, stages)), run, "tower_features")
+            feats = TW.subscriber_features(cdr.read_clean_calls(spark, clean),
+                                           load_tables(spark, root, "tower_locations")["tower_locations"])
+            towers = materialize(TW.tower_means(feats), run, "tower_features")
             t = load_tables(spark, root, "gnd_intersections", "gnd_areas")
             weights = areal.overlay_weights(t["gnd_intersections"], t["gnd_areas"])
             return materialize(areal.areal_interpolate(towers, weights), run, "region_features")
