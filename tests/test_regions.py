@@ -27,6 +27,13 @@ def test_census_shares_exclude_other(spark):
     assert rows[(3, "coo_a")] is None and math.isclose(rows[(3, "coo_b")], 1.0)
 
 
+def test_census_shares_match_reference_sql(spark, duck_sf001):
+    from conftest import assert_same_rows, rows_of_duck, rows_of_spark
+    from welfarecast.plans.indices import CENSUS_SHARES_SQL, census_shares_table
+    got = rows_of_spark(census_shares_table(spark, data_dir("sf0.01")))
+    assert_same_rows(got, rows_of_duck(duck_sf001, CENSUS_SHARES_SQL))
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 4))
@@ -127,6 +134,16 @@ def test_contiguity_brute_force(spark):
     assert got == want
 
 
+def test_neighbours_match_reference_sql(spark, duck_sf001):
+    from conftest import assert_same_rows, rows_of_duck, rows_of_spark
+    from welfarecast.plans import models
+    root = data_dir("sf0.01")
+    assert_same_rows(rows_of_spark(models.contiguity_edges_table(spark, root)),
+                     rows_of_duck(duck_sf001, models.CONTIGUITY_EDGES_SQL))
+    assert_same_rows(rows_of_spark(models.island_regions_table(spark, root)),
+                     rows_of_duck(duck_sf001, models.ISLAND_REGIONS_SQL))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_counts_within_bounds(spark, scale):
     calls = _clean(spark, data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd"))

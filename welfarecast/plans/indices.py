@@ -197,3 +197,19 @@ def fit_scaler_table(spark: SparkSession, root: str) -> DataFrame:
 def prepare_model_frame_table(spark: SparkSession, root: str) -> DataFrame:
     inputs = RegionInputs(spark, root)
     return PR.long_frame(PR.prepare_model_frame(inputs.log_inputs(), inputs.split()))
+
+
+# Reference SQL (DuckDB) for census_shares: unpivot every count, then look up the
+# family's total and other count by name.
+CENSUS_SHARES_SQL = r"""
+WITH long AS (
+  SELECT gnd_id, col, cnt FROM census_counts
+  UNPIVOT INCLUDE NULLS (cnt FOR col IN (COLUMNS(* EXCLUDE (gnd_id)))))
+SELECT l.gnd_id, l.col AS "column",
+       CASE WHEN l.cnt IS NULL OR t.cnt IS NULL OR o.cnt IS NULL OR t.cnt - o.cnt = 0 THEN NULL
+            ELSE CAST(l.cnt AS DOUBLE) / (t.cnt - o.cnt) END AS share
+FROM long l
+JOIN long t ON t.gnd_id = l.gnd_id AND t.col = substr(l.col, 1, 3) || '_total'
+JOIN long o ON o.gnd_id = l.gnd_id AND o.col = substr(l.col, 1, 3) || '_other'
+WHERE substr(l.col, 1, 3) IN ('coo', 'flo', 'lig', 'roo', 'ten', 'wal', 'wat')
+  AND NOT ends_with(l.col, '_other') AND NOT ends_with(l.col, '_total')"""

@@ -324,3 +324,27 @@ def small_area_estimates_table(spark: SparkSession, root: str) -> DataFrame:
 def model_comparison_report_table(spark: SparkSession, root: str) -> DataFrame:
     """Side-by-side coefficients, fit statistics and tests of the four models on the training split."""
     return FinalModel(_models(spark, root)).study.report()
+
+
+# Reference SQL (DuckDB) for the neighbour graph: every coordinate pair of every
+# boundary, and all pairs of regions with two vertices within the tolerance (a plain
+# range join, no snapping grid).
+_VERTEX_PAIRS_SQL = r"""
+SELECT code_7, unnest(regexp_extract_all(geometry, '-?[0-9][0-9.eE+-]*\s+-?[0-9][0-9.eE+-]*')) AS xy
+FROM gnd_polygons WHERE geometry IS NOT NULL"""
+
+CONTIGUITY_EDGES_SQL = rf"""
+WITH v AS ({_VERTEX_PAIRS_SQL}),
+p AS (SELECT DISTINCT code_7,
+             CAST(regexp_extract(xy, '^(\S+)\s+(\S+)$', 1) AS DOUBLE) AS x,
+             CAST(regexp_extract(xy, '^(\S+)\s+(\S+)$', 2) AS DOUBLE) AS y FROM v)
+SELECT DISTINCT a.code_7 AS src, b.code_7 AS dst
+FROM p a JOIN p b
+  ON a.code_7 <> b.code_7 AND abs(a.x - b.x) <= 1.5e-8 AND abs(a.y - b.y) <= 1.5e-8"""
+
+ISLAND_REGIONS_SQL = rf"""
+WITH v AS ({_VERTEX_PAIRS_SQL}),
+e AS ({CONTIGUITY_EDGES_SQL})
+SELECT code_7, count(*) AS vertex_count FROM v
+WHERE code_7 NOT IN (SELECT src FROM e)
+GROUP BY code_7"""
