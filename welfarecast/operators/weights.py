@@ -85,23 +85,16 @@ def _combine(a: DataFrame, fa: float, b: DataFrame, fb: float) -> DataFrame:
 # checkpoint folder, so a lost executor recomputes at most that many steps.
 CHECKPOINT_EVERY = 4
 
-# Target rows per partition of a materialised sparse matrix (three numbers per row).
-ROWS_PER_PARTITION = 1_000_000
-
 
 def _persist(df: DataFrame, step: int = 0) -> DataFrame:
     """Keep an iterate; cut the lineage with a reliable checkpoint every few steps.
 
-    Partitions are then merged (without a shuffle) to about ``ROWS_PER_PARTITION`` rows
-    each, so small matrices do not fan out into many tiny tasks downstream.
+    Cached iterates are filled by the job of the following step, so each step costs
+    one job.
     """
     if step % CHECKPOINT_EVERY == 0:
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist()
-    rows = out.count()
-    target = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return out.coalesce(target) if out.rdd.getNumPartitions() > target else out
+        return df.checkpoint(eager=True)
+    return df.persist()
 
 
 class ChebyshevBasis:
