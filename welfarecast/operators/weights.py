@@ -81,22 +81,33 @@ def _combine(a: DataFrame, fa: float, b: DataFrame, fb: float) -> DataFrame:
     return both.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
 
 
-# Iterates are cached; every CHECKPOINT_EVERY-th one is also written to the shared
-# checkpoint folder, so a lost executor recomputes at most that many steps.
+# Iterates are cached; two consecutive ones in every CHECKPOINT_EVERY are written to
+# the shared checkpoint folder. Each step reads the two iterates before it, so both of
+# its inputs always lie within a few steps of a cut: plans stay small and a lost
+# executor recomputes at most that many steps.
 CHECKPOINT_EVERY = 4
 
 
 def _persist(df: DataFrame, step: int = 0) -> DataFrame:
-    """Keep an iterate; cut the lineage with a reliable checkpoint every few steps.
+    """Keep an iterate; cut the lineage with a reliable checkpoint at two steps in four.
 
-    Cached iterates are filled by the job of the following step, so each step costs
-    one job.
+    Cached iterates are filled by the job of the following step.
     """
-    if step % CHECKPOINT_EVERY == 0:
+    if step % CHECKPOINT_EVERY in (0, 1):
         return df.checkpoint(eager=True)
     return df.persist()
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of many sparse tables; their many small partitions are merged (no shuffle)
+    down to the session's default parallelism so the next stage is not all overhead."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    target = out.sparkSession.sparkContext.defaultParallelism
+    return out.coalesce(target) if out.rdd.getNumPartitions() > target else out
+
+
 class ChebyshevBasis:
     """The polynomials ``T_m(S)`` of one graph, materialised once each and shared.
 
@@ -136,10 +147,7 @@ class ChebyshevBasis:
         """
         k = max(1, math.ceil(order / 2))
         terms = self.upto(k)
-        tagged = None
-        for m, t in enumerate(terms):
-            part = t.select(F.lit(m).alias("m"), "i", "j", "v")
-            tagged = part if tagged is None else tagged.unionByName(part)
+        tagged = _union_all([t.select(F.lit(m).alias("m"), "i", "j", "v") for m, t in enumerate(terms)])
         diag = tagged.where(F.col("i") == F.col("j")).groupBy("m").agg(F.sum("v").alias("tr"))
         got = {r["m"]: float(r["tr"] or 0.0) for r in diag.collect()}
         traces = [got.get(m, 0.0) for m in range(k + 1)][: order + 1]
@@ -174,10 +182,7 @@ class ChebyshevBasis:
             return t.select("i", "j", (F.col("v") * F.lit(float(c))).alias("v"))
 
         def total(parts):
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out.groupBy("i", "j").agg(F.sum("v").alias("v"))
+            return _union_all(parts).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
         low = [scaled(terms[m], coefs[m]) for m in range(min(k, top) + 1)]
         high = [(j, coefs[k + j]) for j in range(1, top - k + 1)]
