@@ -87,11 +87,24 @@ def start_usage_stream(spark: SparkSession, source_dir: str, cells: DataFrame, s
     return _trigger(writer, available_now).start()
 
 
+# Hash buckets of the stored night-date triples. Each batch reads only the bucket
+# folders of the subscribers it touched.
+STATE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("subscriber_id")), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def _home_writer(spark: SparkSession, triples_table: str, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{triples_table}/batch_id={batch_id}")
-        changed = batch.select("subscriber_id").distinct()
-        seen = spark.read.parquet(triples_table).join(changed, "subscriber_id", "left_semi")
+        (batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{triples_table}/batch_id={batch_id}"))
+        changed = batch.select("subscriber_id").distinct().withColumn("bucket", _bucket())
+        # At most STATE_BUCKETS values: a bounded list that prunes the state's folders.
+        buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        state = spark.read.parquet(triples_table).where(F.col("bucket").isin(buckets))
+        seen = state.join(changed, ["bucket", "subscriber_id"], "left_semi")
         rollup = (seen.groupBy("subscriber_id", "tower_id")
                   .agg(F.count("call_date_yyyymmdd").alias("home_days"))
                   .withColumn("has_night", F.lit(True)))
