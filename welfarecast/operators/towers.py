@@ -56,6 +56,21 @@ def tower_means(features: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
             .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURE_COLUMNS]))
 
 
+def tower_weighted_means(features: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
+    """Call-weighted mean of each zero-filled feature over the subscribers homed at a tower.
+
+    Each subscriber weighs by their call count, so heavy users pull the profile toward
+    themselves; set next to :func:`tower_means` it shows how much they do. Also gives
+    the number of homed subscribers and their total calls (the weight).
+    """
+    k = [*prefix, "home_tower_id"]
+    w = F.col("call_count").cast("double")
+    return (features.where(F.col("home_tower_id").isNotNull()).groupBy(*k).agg(
+        F.count(F.lit(1)).alias("subscriber_count"),
+        F.sum("call_count").alias("call_total"),
+        *[F.try_divide(F.sum(F.col(c).cast("double") * w), F.sum(w)).alias(c) for c in FEATURE_COLUMNS]))
+
+
 def tower_home_counts(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFrame:
     """How many subscribers call each tower home."""
     homes = home_tower(tower_rollup(calls, keys), keys)

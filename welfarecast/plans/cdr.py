@@ -352,3 +352,8 @@ def cdr_quality_report_table(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_active_days_table(spark: SparkSession, root: str) -> DataFrame:
     return U.active_days(_clean(spark, root))
+
+
+def tower_features_weighted_table(spark: SparkSession, root: str) -> DataFrame:
+    """Call-weighted tower profiles, the counterpart of the unweighted tower features."""
+    return TW.tower_weighted_means(TW.subscriber_features(_clean(spark, root), _towers(spark, root)))

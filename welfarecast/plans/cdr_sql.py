@@ -289,3 +289,9 @@ SELECT subscriber_id,
          AS night_days,
        min(call_date_yyyymmdd) AS first_date, max(call_date_yyyymmdd) AS last_date
 FROM calls_p GROUP BY subscriber_id"""
+
+
+TOWER_FEATURES_WEIGHTED_SQL = f"""WITH {_P}
+SELECT home_tower_id, count(*) AS subscriber_count, CAST(sum(call_count) AS BIGINT) AS call_total,
+       {", ".join(f"sum(CAST({c} AS DOUBLE) * call_count) / sum(call_count) AS {c}" for c in _FEATURE_NAMES.replace(" ", "").split(","))}
+FROM subscriber_features_p WHERE home_tower_id IS NOT NULL GROUP BY home_tower_id"""
