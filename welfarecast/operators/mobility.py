@@ -133,7 +133,9 @@ def call_distances(calls: DataFrame, towers: DataFrame, keys: Sequence[str] = SU
     The pair's call count is known from the roll-up, so a pair holding a large share
     of all calls is salted over several tasks instead of landing in one.
     """
-    located = located_rollup(tower_rollup(calls, keys), towers, keys)
+    # The roll-up feeds both the hot-key count and the join; a reliable checkpoint keeps
+    # the calls from being rolled up twice.
+    located = located_rollup(tower_rollup(calls, keys), towers, keys).checkpoint(eager=True)
     pair_keys = [*keys, "tower_id"]
     per_pair = located.select(*pair_keys, "distance_km")
     rows = located.select(*pair_keys, F.col("call_count").alias("rows"))

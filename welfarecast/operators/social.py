@@ -58,7 +58,9 @@ def contact_duration_shares(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER,
     (not a window) and are joined back with the subscriber's contact count as the
     salting weight.
     """
-    rollup = contact_rollup(calls, keys)
+    # The roll-up feeds the totals, the hot-key count and the join; a reliable checkpoint
+    # keeps the calls from being rolled up more than once.
+    rollup = contact_rollup(calls, keys).checkpoint(eager=True)
     totals = rollup.groupBy(*keys).agg(F.sum("call_duration").alias("total_call_duration"),
                                        F.count(F.lit(1)).alias("rows"))
     joined = salted_join(rollup, totals.drop("rows"), list(keys), "left", totals, **salting)
