@@ -10,10 +10,13 @@ all their shingles. Documents that reach each other over links form a component.
    missing from a whole sketch with a probability below 1e-7, while a passage that many
    documents share rarely gives them equal runs, which keeps the lists short.
 3. Lists of up to ``SHORT`` documents give all their pairs. In longer lists every document
-   is paired with the one of the smallest id and with the one of the fewest shingles, and
-   with its neighbours in size order.
+   is paired with the one of the smallest id and with the one of the fewest shingles.
 4. The similarity estimated on the sketch of the union drops most pairs; the full sets
    confirm the others.
+5. A longer list can then still hold documents outside its largest component. Their
+   sketches are compared with those of the whole list, in blocks, and the similar pairs
+   confirmed in the same way, so no link between components is lost to the length of a
+   list.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welfarecast.llm.common import small, stored, table
@@ -34,6 +38,8 @@ RUN = 3
 SHORT = 24
 # How far the estimate may fall short: four standard deviations at a similarity of 0.8.
 SLACK = 0.24
+# Documents of a long list that are compared with as many others in one task.
+BLOCK = 2048
 
 
 def _sets(texts: pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
@@ -85,8 +91,55 @@ def _confirm(similarity: int):
     return run
 
 
-def _pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs of documents that stand in one inverted list, each pair once."""
+def _similar(least: float):
+    """Pairs of a searching and another document, of different components, of which the
+    sketches share at least the given part of the smaller one."""
+    def run(block: pa.Table) -> pa.Table:
+        ids, component = block["doc_id"].to_numpy(), block["component_id"].to_numpy()
+        sizes = pc.list_value_length(block["sketch"]).to_numpy()
+        values, column = np.unique(pc.list_flatten(block["sketch"]).to_numpy(), return_inverse=True)
+        row = np.repeat(np.arange(len(ids)), sizes)
+        searching = block["searching"].to_numpy()
+        left, right = np.flatnonzero(searching), np.flatnonzero(~searching)
+        place = np.zeros(len(ids), np.int64)
+        place[left], place[right] = np.arange(len(left)), np.arange(len(right))
+        both = np.intersect1d(column[searching[row]], column[~searching[row]])
+        shared = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, len(both), BLOCK):
+            some = both[start: start + BLOCK]
+            new = np.full(len(values), -1)
+            new[some] = np.arange(len(some))
+            held = [np.zeros((len(side), len(some)), np.float32) for side in (left, right)]
+            inside = new[column] >= 0
+            for side, mask in zip(held, (searching[row], ~searching[row]), strict=True):
+                side[place[row[inside & mask]], new[column[inside & mask]]] = 1
+            shared += held[0] @ held[1].T
+        found = shared >= least * np.minimum(sizes[left][:, None], sizes[right][None])
+        found &= component[left][:, None] != component[right][None]
+        a, b = np.nonzero(found)
+        a, b = ids[left[a]], ids[right[b]]
+        return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
+    return run
+
+
+def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, least: float) -> DataFrame:
+    """Similar pairs of the long lists that lie in different components."""
+    long = entries.where(F.col("length") > SHORT).join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    largest = (long.groupBy("key", "component_id").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("components"))
+               .where("components > 1"))
+    long = (long.join(largest, "key").join(sketches.select("doc_id", "sketch"), "doc_id")
+            .withColumn("blocks", F.ceil(F.col("length") / BLOCK).cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    columns = ["key", "doc_id", "component_id", "sketch"]
+    members = long.select(*columns, F.col("own").alias("x"), F.col("other").alias("y"), F.lit(False).alias("searching"))
+    searching = long.where("component_id <> largest").select(*columns, F.col("other").alias("x"), F.col("own").alias("y"), F.lit(True).alias("searching"))
+    return members.union(searching).groupBy("key", "x", "y").applyInArrow(_similar(least), "a long, b long").distinct()
+
+
+def _entries(sketches: DataFrame) -> DataFrame:
+    """The inverted lists of more than one document, a row for each document in them."""
     runs = F.expr(f"""transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))""")
     # Sets of four and five shingles can be linked with no more than two equal neighbours.
     pairs_too = F.expr("if(n_shingles in (4, 5), transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))), array())")
@@ -94,7 +147,11 @@ def _pairs(sketches: DataFrame) -> DataFrame:
     lists = (entries.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("first"),
                                         F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("shortest"))
              .where("length > 1"))
-    entries = stored(entries.join(lists, "key"), "lists")
+    return stored(entries.join(lists, "key"), "lists")
+
+
+def _pairs(entries: DataFrame) -> DataFrame:
+    """All pairs of the short lists and two stars of each long one, each pair once."""
     short = (entries.where(F.col("length") <= SHORT).groupBy("key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
              .select("ids").distinct()
              .select(F.posexplode("ids").alias("at", "a"), "ids").select("a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b")))
@@ -103,6 +160,15 @@ def _pairs(sketches: DataFrame) -> DataFrame:
     return short.union(stars).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _confirmed(documents: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs of which the full shingle sets are similar enough."""
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
+    sets = stored(documents.join(small(named), "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles binary"), "sets")
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every document.
 
@@ -118,19 +184,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     members = stored(sketches.select("doc_id", "n_shingles", "digest").join(classes, ["digest", "n_shingles"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "classes")
     chosen = sketches.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    pairs = _pairs(chosen)
+    entries = _entries(chosen)
     union = f"slice(array_sort(array_union(l.sketch, r.sketch)), 1, {SKETCH})"
     estimate = F.expr(f"size(array_intersect(array_intersect(l.sketch, r.sketch), {union})) / size({union})")
-    likely = (pairs.join(sketches.alias("l"), F.col("a") == F.col("l.doc_id")).join(sketches.alias("r"), F.col("b") == F.col("r.doc_id"))
+    likely = (_pairs(entries).join(sketches.alias("l"), F.col("a") == F.col("l.doc_id")).join(sketches.alias("r"), F.col("b") == F.col("r.doc_id"))
               .where(100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles"))
               .where(estimate >= similarity - SLACK).select("a", "b"))
-    likely = stored(likely, "pairs")
-    named = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
-    sets = stored(documents.join(small(named), "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    links = (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-             .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
-    components = connected_components(links).withColumnRenamed("id", "first")
+    components = connected_components(_confirmed(documents, stored(likely, "pairs"), shingle_words, percent))
+    rest = stored(_rest(entries, sketches, components.withColumnRenamed("id", "doc_id"), similarity - SLACK), "rest")
+    if not rest.isEmpty():
+        more = _confirmed(documents, rest, shingle_words, percent)
+        components = connected_components(more.union(components.select("id", "component_id")))
+    components = components.withColumnRenamed("id", "first")
     return (members.join(components, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
