@@ -20,6 +20,8 @@ SLICE_BYTES = 4 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = _IS_LETTER[128:] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
@@ -55,9 +57,10 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``, ``row`` is each word's row,
     ``first`` gives each row's first word and has one more entry than there are rows.
+    With ``letters``, ASCII characters other than letters part words too.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, lower: bool = False):
+    def __init__(self, texts: pa.ChunkedArray, lower: bool = False, letters: bool = False):
         array = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
         array = pa.concat_arrays(array.chunks) if isinstance(array, pa.ChunkedArray) else array
         array = array.cast(pa.large_string()).fill_null("")
@@ -68,7 +71,7 @@ class Words:
             data[:size] = np.frombuffer(array.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
         offsets = offsets - offsets[0] if len(offsets) else np.zeros(1, np.int64)
         inside = np.zeros(size + 1, bool)
-        inside[:size] = ~_IS_SPACE[data[:size]]
+        inside[:size] = _IS_LETTER[data[:size]] if letters else ~_IS_SPACE[data[:size]]
         cut = np.zeros(size + 1, bool)
         cut[offsets] = True
         after_space = np.concatenate(([True], ~inside[:-1]))
@@ -80,6 +83,11 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self.row = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """A 64-bit hash of each word's first bytes, eight at most."""
+        chunk = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return mix((chunk[self.starts] & _KEEP[np.minimum(self.ends - self.starts, size)]) ^ np.uint64(size))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, from eight bytes at a time."""
         left = self.ends - self.starts
