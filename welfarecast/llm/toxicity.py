@@ -77,7 +77,7 @@ class SeverityModel:
         return _sigmoid(score[:, None] - self.thresholds[None]).sum(axis=1)
 
 
-def fit_severity(features: list[np.ndarray], grades: np.ndarray, penalty: float = 4.0, steps: int = 400) -> SeverityModel:
+def fit_severity(features: list[np.ndarray], grades: np.ndarray, penalty: float = 4.0, steps: int = 1500) -> SeverityModel:
     """Fit by accelerated proximal gradient steps. ``features`` holds sorted distinct word
     hashes of each document; ``grades`` are whole numbers from 0. ``penalty`` counts the
     standard errors by which a word must deviate from chance to get a weight."""
@@ -101,7 +101,8 @@ def fit_severity(features: list[np.ndarray], grades: np.ndarray, penalty: float
     beside = 1 + np.bincount(rows, minlength=len(grades))
     pace = 2 * count / np.maximum(1, np.bincount(columns, beside[rows], minlength=len(names)))
     bound_pace = 2 * count / max(1, beside.sum())
-    least = penalty * np.sqrt(seen * chance * (1 - chance)) / count
+    # Words that passed are certain enough for a lighter penalty.
+    least = penalty / 8 * np.sqrt(seen * chance * (1 - chance)) / count
     momentum = 1.0
     for _ in range(steps):
         score = np.bincount(rows, ahead[columns], minlength=len(grades))
@@ -116,6 +117,8 @@ def fit_severity(features: list[np.ndarray], grades: np.ndarray, penalty: float
         new = ahead - pace * gradient
         new = np.sign(new) * np.maximum(np.abs(new) - pace * least, 0)
         new_bounds = np.maximum.accumulate(ahead_bounds - bound_pace * bound_gradient)
+        if (new - weights) @ ((ahead - new) / pace) + (new_bounds - bounds) @ (ahead_bounds - new_bounds) / bound_pace > 0:
+            momentum = 1.0  # the last steps overshot
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = new + (momentum - 1) / following * (new - weights)
         ahead_bounds = np.maximum.accumulate(new_bounds + (momentum - 1) / following * (new_bounds - bounds))
