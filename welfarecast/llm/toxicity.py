@@ -163,6 +163,15 @@ def score_severity(documents: DataFrame, model: SeverityModel, limit: float = 0.
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, severity double, toxic boolean")
 
 
+def without_toxic(documents: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
+    """The documents of which the severity stays below ``limit``, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield from part.filter(pa.array(model.severity(part["text"]) < limit)).to_batches()
+    return documents.mapInArrow(run, documents.schema)
+
+
 def toxicity_table(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of every document, from the labelled ones."""
     documents = table(spark, root, "documents")
