@@ -40,11 +40,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, similarit
     item_seeds = small(stored(_seeds(items, "item_id").withColumnRenamed("at", "offset"), "seeds"))
     hits = (_seeds(documents.select("doc_id", word_hashes("text").alias("words")), "doc_id").join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("at") - F.col("offset")).alias("start")).distinct())
-    hits = stored(hits, "hits")
+    hits = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start")).alias("hits")), "hits")
     equal = F.expr("size(filter(sequence(0, size(item) - 1), i -> get(words, start + i) = item[i])) / size(item)")
     return (documents.select("doc_id", "text").join(small(hits), "doc_id")
+            .select("doc_id", word_hashes("text").alias("words"), F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
             .join(small(items.withColumnRenamed("words", "item")), "item_id")
-            .select("doc_id", "item_id", "start", "item", word_hashes("text").alias("words"))
             .select("doc_id", "item_id", equal.alias("overlap"))
             .where(F.col("overlap") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap")))

@@ -10,7 +10,7 @@ part of their shingles that stand in the text around the window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welfarecast.llm.columns import positions, word_hashes
@@ -31,19 +31,14 @@ NOTICES = [
 ]
 
 
-def _bands(pairs: int) -> Column:
-    """For each band, the smallest of its own hashes of the columns p0, p1 and so on."""
-    def smallest(band: int) -> Column:
-        return F.least(*[F.when(F.col(f"p{i}").isNotNull(), F.xxhash64(f"p{i}", F.lit(band))) for i in range(pairs)])
-    return F.array(*[F.xxhash64(F.lit(band), smallest(band)) for band in range(BANDS)])
-
-
 def _windows(hashed: DataFrame, pairs: int, *keys: str) -> DataFrame:
     """Bands of every window of so many word pairs; pairs past the end are left out."""
     pair = [F.when(F.get("words", F.col("at") + i + 1).isNotNull(),
                    F.xxhash64(F.get("words", F.col("at") + i), F.get("words", F.col("at") + i + 1))).alias(f"p{i}") for i in range(pairs)]
+    smallest = [F.when(F.col(f"p{i}").isNotNull(), F.xxhash64(f"p{i}", "number")) for i in range(pairs)] + [F.lit(None)]
     return (hashed.select(*keys, "words", positions("words", 2, STEP).alias("at")).select(*keys, "at", *pair)
-            .select(*keys, "at", F.explode(_bands(pairs)).alias("band")))
+            .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+            .select(*keys, "at", F.xxhash64("number", F.least(*smallest)).alias("band")))
 
 
 def license_notices(documents: DataFrame, notices: DataFrame, shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
@@ -60,10 +55,11 @@ def license_notices(documents: DataFrame, notices: DataFrame, shingle_words: int
     bands = small(stored(_windows(templates, STEP, "notice", "words").select("notice", "band").distinct(), "bands"))
     lengths = templates.select("notice", F.size("words").alias("length"))
     hits = stored(_windows(documents.select("doc_id", word_hashes("text").alias("words")), WINDOW, "doc_id").join(bands, "band")
-                  .select("doc_id", "notice", "at").distinct().join(small(lengths), "notice"), "hits")
+                  .select("doc_id", "notice", "at").distinct().join(small(lengths), "notice")
+                  .groupBy("doc_id").agg(F.collect_list(F.struct("notice", "at", "length")).alias("hits")), "hits")
     near = F.expr(f"slice(words, greatest(at - length, 0) + 1, 2 * length + {WINDOW})")
     return (documents.select("doc_id", "text").join(small(hits), "doc_id")
-            .select("doc_id", "notice", "at", "length", word_hashes("text").alias("words"))
+            .select("doc_id", word_hashes("text").alias("words"), F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
             .select("doc_id", "notice", near.alias("words")).where(F.size("words") >= shingle_words)
             .select("doc_id", "notice", shingles.alias("found"))
             .join(small(templates.select("license_id", "notice", "shingles")), "notice")
