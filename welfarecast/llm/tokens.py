@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -24,12 +25,17 @@ from welfarecast.session import new_run_dir
 
 FILE_TEXT_BYTES = 32 << 20
 ROW_GROUP = 16 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 
 # Where a blank or line feed stands alone between other characters, tokens end.
 _OTHER_SPACE = re.compile(r"\s\s|^\s|\s$|[^\S \n]")
 
 
+# A byte-level vocabulary writes bytes that are no visible characters as those from U+0100.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = {byte: 256 + place for place, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
+
+
 class _Encoder(dict):
     """Little-endian 32-bit ids of the pieces of a text, encoded once each."""
 
@@ -38,13 +44,20 @@ class _Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
+        self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        self[piece] = ids
-        return ids
+        word = piece.rstrip(string.punctuation)
+        if not word.removeprefix(" ").isalpha():
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif word == piece:
+            # Letters are one unit, which the model can merge without the steps before it.
+            ids = [x.id for x in self.model.tokenize(piece.encode().decode("latin-1").translate(_HIDDEN))]
+        else:
+            return self.setdefault(piece, self[word] + self[piece[len(word):]])
+        return self.setdefault(piece, np.array(ids, "<u4").tobytes())
 
     def encode(self, text: str) -> bytes:
         if "\0" in text or _OTHER_SPACE.search(text):
