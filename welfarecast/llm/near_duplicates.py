@@ -5,10 +5,11 @@ all their shingles. Documents that reach each other over links form a component.
 
 1. One hash function orders all shingles. A document's sketch holds its ``SKETCH``
    smallest hashes; documents with equal shingle sets are one from here on.
-2. Inverted lists name the documents that retain the same three neighbouring values of
-   the sketch. Where a fifth of the values differ, runs of three equal neighbours are
-   missing from a whole sketch with a probability below 1e-7, while a passage that many
-   documents share rarely gives them equal runs, which keeps the lists short.
+2. Inverted lists name the documents that retain the same four neighbouring values of the
+   sketch. Where a fifth of the values differ, runs of four equal neighbours are missing
+   from a whole sketch with a probability of 1e-5, and never from a whole set of 16 or
+   more; smaller sets also have lists of fewer neighbours. A passage that many documents
+   share rarely gives them equal runs, which keeps the lists short.
 3. Lists of up to ``SHORT`` documents give all their pairs. In longer lists every document
    is paired with the one of the smallest id and with the one of the fewest shingles.
 4. The similarity estimated on the sketch of the union drops most pairs; the full sets
@@ -33,8 +34,8 @@ from welfarecast.llm.common import small, stored, table
 from welfarecast.llm.components import connected_components
 from welfarecast.llm.text import Words, mix, slices, window_hashes
 
-SKETCH = 48
-RUN = 3
+SKETCH = 56
+RUN = 4
 SHORT = 24
 # How far the estimate may fall short: four standard deviations at a similarity of 0.8.
 SLACK = 0.24
@@ -124,11 +125,13 @@ def _similar(least: float):
 
 def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, least: float) -> DataFrame:
     """Similar pairs of the long lists that lie in different components."""
-    long = entries.where(F.col("length") > SHORT).join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    largest = (long.groupBy("key", "component_id").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("components"))
-               .where("components > 1"))
-    long = (long.join(largest, "key").join(sketches.select("doc_id", "sketch"), "doc_id")
+    placed = entries.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    largest = (placed.groupBy("key", "component_id").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("components"), F.sum("n").alias("all"))
+               .where((F.col("components") > 1) & (F.col("all") > SHORT)).select("key", "largest"))
+    # Half of each hash is enough to compare sketches.
+    halves = sketches.select("doc_id", F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch"))
+    long = (placed.join(largest, "key").join(halves, "doc_id")
             .withColumn("blocks", F.ceil(F.col("length") / BLOCK).cast("int"))
             .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
@@ -141,9 +144,11 @@ def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, least:
 def _entries(sketches: DataFrame) -> DataFrame:
     """The inverted lists of more than one document, a row for each document in them."""
     runs = F.expr(f"""transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))""")
-    # Sets of four and five shingles can be linked with no more than two equal neighbours.
-    pairs_too = F.expr("if(n_shingles in (4, 5), transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))), array())")
-    entries = sketches.where("n_shingles > 3").select("doc_id", "n_shingles", F.explode(F.array_distinct(F.concat(runs, pairs_too))).alias("key"))
+    # Sets of up to 15 shingles can be linked with no more than three equal neighbours,
+    # those of four and five with no more than two.
+    fewer = F.expr("case when n_shingles in (4, 5) then transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))) "
+                   "when n_shingles <= 15 then transform(sequence(1, size(sketch) - 2), i -> xxhash64(slice(sketch, i, 3))) else array() end")
+    entries = sketches.where("n_shingles > 3").select("doc_id", "n_shingles", F.explode(F.array_distinct(F.concat(runs, fewer))).alias("key"))
     lists = (entries.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("first"),
                                         F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("shortest"))
              .where("length > 1"))
