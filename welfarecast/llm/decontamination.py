@@ -43,7 +43,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, similarit
     hits = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start")).alias("hits")), "hits")
     equal = F.expr("size(filter(sequence(0, size(item) - 1), i -> get(words, start + i) = item[i])) / size(item)")
     return (documents.select("doc_id", "text").join(small(hits), "doc_id")
-            .select("doc_id", word_hashes("text").alias("words"), F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
+            .select("doc_id", word_hashes("text").alias("words"), "hits")
+            .select("doc_id", "words", F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
             .join(small(items.withColumnRenamed("words", "item")), "item_id")
             .select("doc_id", "item_id", equal.alias("overlap"))
             .where(F.col("overlap") >= similarity)

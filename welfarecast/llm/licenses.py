@@ -59,7 +59,8 @@ def license_notices(documents: DataFrame, notices: DataFrame, shingle_words: int
                   .groupBy("doc_id").agg(F.collect_list(F.struct("notice", "at", "length")).alias("hits")), "hits")
     near = F.expr(f"slice(words, greatest(at - length, 0) + 1, 2 * length + {WINDOW})")
     return (documents.select("doc_id", "text").join(small(hits), "doc_id")
-            .select("doc_id", word_hashes("text").alias("words"), F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
+            .select("doc_id", word_hashes("text").alias("words"), "hits")
+            .select("doc_id", "words", F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
             .select("doc_id", "notice", near.alias("words")).where(F.size("words") >= shingle_words)
             .select("doc_id", "notice", shingles.alias("found"))
             .join(small(templates.select("license_id", "notice", "shingles")), "notice")

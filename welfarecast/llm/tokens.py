@@ -9,8 +9,8 @@ columns by name without reading the rest.
 from __future__ import annotations
 
 import os
-import re
 import string
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,10 +27,6 @@ FILE_TEXT_BYTES = 32 << 20
 ROW_GROUP = 16 << 20
 CACHED_WORDS = 500_000
 
-# Where a blank or line feed stands alone between other characters, tokens end.
-_OTHER_SPACE = re.compile(r"\s\s|^\s|\s$|[^\S \n]")
-
-
 # A byte-level vocabulary writes bytes that are no visible characters as those from U+0100.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _HIDDEN = {byte: 256 + place for place, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
@@ -57,10 +53,11 @@ class _Encoder(dict):
             ids = [x.id for x in self.model.tokenize(piece.encode().decode("latin-1").translate(_HIDDEN))]
         else:
             return self.setdefault(piece, self[word] + self[piece[len(word):]])
-        return self.setdefault(piece, np.array(ids, "<u4").tobytes())
+        return self.setdefault(piece, struct.pack(f"<{len(ids)}I", *ids))
 
     def encode(self, text: str) -> bytes:
-        if "\0" in text or _OTHER_SPACE.search(text):
+        # Where a blank or line feed stands alone between other characters, tokens end.
+        if "\0" in text or len(text.split()) != text.count(" ") + text.count("\n") + 1:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         return b"".join(map(self.__getitem__, pieces))
@@ -92,7 +89,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end: int) -> N
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
     (kept.mapInArrow(_encode(tokenizer, end), f"{fields}, n_tokens long, ids array<int>")
      .write.option("parquet.block.size", ROW_GROUP).option("parquet.writer.version", "v2")
-     .option("parquet.enable.dictionary", "true").option("compression", "zstd").parquet(path))
+     .option("parquet.enable.dictionary", "true").option("compression", "snappy").parquet(path))
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
