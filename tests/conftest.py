@@ -25,9 +25,8 @@ def data_dir(scale: str) -> str:
 def spark():
     folder = tempfile.mkdtemp(prefix="welfarecast-tests-")
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": folder,
-                                   "spark.driver.memory": "6g"})
-    session.sparkContext.setCheckpointDir(folder)
+                            checkpoint_dir=folder,
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

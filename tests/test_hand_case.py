@@ -99,7 +99,7 @@ def test_salted_join_equals_plain_join(spark, tables):
     """Splitting hot keys changes nothing in the result."""
     _, _, towers, clean = tables
     plain = sorted(tuple(r) for r in M.call_distances(clean, towers).collect())
-    salted = sorted(tuple(r) for r in M.call_distances(clean, towers, hot_rows=1).collect())
+    salted = sorted(tuple(r) for r in M.call_distances(clean, towers, chunk=1).collect())
     assert plain == salted
     big = spark.createDataFrame([(k % 3, i) for i, k in enumerate(range(50))], "k int, i int")
     small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")

@@ -1,6 +1,6 @@
 """Upper tail probabilities for test statistics (scalars on the Spark driver).
 
-Only summaries of a fit (a handful of numbers) reach these helpers.
+Degrees of freedom are whole numbers here, for which the tails are finite sums.
 """
 
 from __future__ import annotations
@@ -15,99 +15,37 @@ def normal_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by Lentz's continued fraction."""
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def chi2_upper(stat: float, df: int) -> float:
+    """P(X > stat) for a chi-squared X; NaN without a statistic or degrees of freedom.
 
-
-def chi2_upper(stat: float, df: float) -> float:
-    """P(X > stat) for a chi-squared variable with ``df`` degrees of freedom."""
-    if stat is None or df is None or math.isnan(stat) or df <= 0:
+    The tail of df degrees is that of df - 2 degrees plus one term, starting from
+    exp(-stat / 2) for two degrees and from a normal tail for one.
+    """
+    if stat is None or math.isnan(stat) or df < 1:
         return float("nan")
     if stat <= 0:
         return 1.0
-    a, x = df / 2.0, stat / 2.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_fraction(a, x)
-
+    half = stat / 2.0
+    tail = math.erfc(math.sqrt(half)) if df % 2 else math.exp(-half)
+    for below in range(1 if df % 2 else 2, int(df), 2):
+        tail += math.exp(below / 2 * math.log(half) - half - math.lgamma(below / 2 + 1))
+    return min(1.0, tail)
 
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
 
+def t_two_sided(t: float, df: int) -> float:
+    """Two-sided p-value of Student's t; NaN without a statistic or degrees of freedom.
 
-def _incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
-
-
-def t_two_sided(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or math.isnan(t) or df <= 0:
+    With the angle whose tangent is t / sqrt(df), the probability of smaller values is a
+    sum of powers of its cosine.
+    """
+    if t is None or math.isnan(t) or df < 1:
         return float("nan")
-    x = df / (df + t * t)
-    return _incomplete_beta(df / 2.0, 0.5, x)
+    angle = math.atan2(abs(t), math.sqrt(df))
+    sine, square = math.sin(angle), math.cos(angle) ** 2
+    odd = int(df) % 2
+    term, total = (math.cos(angle) if odd else 1.0), 0.0
+    for power in range(1 + odd, int(df), 2):
+        total += term
+        term *= square * power / (power + 1)
+    inside = 2 / math.pi * (angle + sine * total) if odd else sine * total
+    return min(1.0, max(0.0, 1.0 - inside))

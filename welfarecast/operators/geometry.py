@@ -47,19 +47,19 @@ def region_vertices(polygons: DataFrame, id_col: str = "code_7", wkt_col: str =
         xy.getItem(0).try_cast("double").alias("x"), xy.getItem(1).try_cast("double").alias("y"))
 
 
-def _cell(c) -> F.Column:
-    return F.floor(c / F.lit(SNAP_CELL)).cast("long")
+def _cell(c, size: float) -> F.Column:
+    return F.floor(c / F.lit(size)).cast("long")
 
 
-def _near_cells(c) -> F.Column:
+def _near_cells(c, size: float, tol: float) -> F.Column:
     """The vertex's own cell plus a neighbour when the vertex lies within tolerance of its border."""
-    own = _cell(c)
-    lo_edge = own.cast("double") * F.lit(SNAP_CELL)
-    hi_edge = (own + 1).cast("double") * F.lit(SNAP_CELL)
+    own = _cell(c, size)
+    lo_edge = own.cast("double") * F.lit(size)
+    hi_edge = (own + 1).cast("double") * F.lit(size)
     return F.array_distinct(F.array(
         own,
-        F.when(c - lo_edge <= F.lit(SNAP_TOLERANCE), own - 1).otherwise(own),
-        F.when(hi_edge - c <= F.lit(SNAP_TOLERANCE), own + 1).otherwise(own)))
+        F.when(c - lo_edge <= F.lit(tol), own - 1).otherwise(own),
+        F.when(hi_edge - c <= F.lit(tol), own + 1).otherwise(own)))
 
 
 def contiguity_edges(vertices: DataFrame, id_col: str = "code_7", tol: float = SNAP_TOLERANCE) -> DataFrame:
@@ -68,13 +68,15 @@ def contiguity_edges(vertices: DataFrame, id_col: str = "code_7", tol: float = S
     Two regions are neighbours when some of their vertices differ by at most ``tol`` in
     both x and y. Both directions are returned, without self pairs or repeats.
     """
+    # A cell is wider than the tolerance, so partners lie in the same or the next cell.
+    size = max(SNAP_CELL, 2 * tol)
     pts = vertices.where(F.col("x").isNotNull() & F.col("y").isNotNull()) \
         .select(F.col(id_col).alias("rid"), "x", "y").distinct()
     probe = pts.select(F.col("rid").alias("src"), F.col("x").alias("sx"), F.col("y").alias("sy"),
-                       F.explode(_near_cells(F.col("x"))).alias("cx"), F.col("y").alias("_y")) \
-        .select("src", "sx", "sy", "cx", F.explode(_near_cells(F.col("_y"))).alias("cy"))
+                       F.explode(_near_cells(F.col("x"), size, tol)).alias("cx"), F.col("y").alias("_y")) \
+        .select("src", "sx", "sy", "cx", F.explode(_near_cells(F.col("_y"), size, tol)).alias("cy"))
     home = pts.select(F.col("rid").alias("dst"), F.col("x").alias("dx"), F.col("y").alias("dy"),
-                      _cell(F.col("x")).alias("cx"), _cell(F.col("y")).alias("cy"))
+                      _cell(F.col("x"), size).alias("cx"), _cell(F.col("y"), size).alias("cy"))
     pairs = probe.join(home, ["cx", "cy"], "inner").where(
         (F.col("src") != F.col("dst"))
         & (F.abs(F.col("sx") - F.col("dx")) <= F.lit(tol))

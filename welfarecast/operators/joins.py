@@ -8,8 +8,6 @@ that hold many rows (a bulk caller can hold a third of all calls) over several t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +18,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 # ceil(rows / HOT_KEY_ROWS) salted sub-keys, so no task joins more rows than this per key.
 HOT_KEY_ROWS = 2_000_000
 
-# At most this many hot keys are broadcast as a salting table. The count of hot keys is
-# bounded by total_rows / HOT_KEY_ROWS; past the bound the join is left to adaptive skew
-# handling.
-MAX_HOT_KEYS = 100_000
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -40,7 +32,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str,
                 key_rows: DataFrame, rows_col: str = "rows",
-                hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys``, splitting keys that are hot in ``big``.
 
     ``small`` must have at most one row per key. ``key_rows`` gives the number of
@@ -52,10 +44,9 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str,
     """
     hot = (key_rows.where(F.col(rows_col) > hot_rows)
            .select(*keys, F.ceil(F.col(rows_col) / F.lit(hot_rows)).cast("int").alias("_salts")))
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    if hot.isEmpty():
         return big.join(small, keys, how)
-    hot_b = F.broadcast(hot)
+    hot_b = broadcast_if_small(hot)
     content = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = (big.join(hot_b, keys, "left")
              .withColumn("_salt", F.coalesce(F.pmod(content, F.col("_salts")).cast("int"), F.lit(0)))
@@ -64,8 +55,3 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str,
                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                .drop("_salts"))
     return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")
-
-
-def salts_needed(rows: int, hot_rows: int = HOT_KEY_ROWS) -> int:
-    """Number of salt values a key with ``rows`` rows is split into."""
-    return max(1, math.ceil(rows / hot_rows))

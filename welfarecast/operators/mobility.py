@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from welfarecast.functions.aggregates import normalized_entropy
 from welfarecast.functions.expressions import haversine_km, is_night
 from welfarecast.operators.calls import distinct_locations
-from welfarecast.operators.joins import broadcast_if_small, salted_join
+from welfarecast.operators.joins import broadcast_if_small
 from welfarecast.operators.usage import SUBSCRIBER, with_subscriber
 
 MOBILITY_COLUMNS = ["home_tower_id", "radius_of_gyration", "unique_tower_count", "spatial_entropy"]
@@ -126,21 +126,19 @@ def spatial_entropy(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataF
 
 
 def call_distances(calls: DataFrame, towers: DataFrame, keys: Sequence[str] = SUBSCRIBER,
-                   **salting) -> DataFrame:
+                   chunk: int = 100_000) -> DataFrame:
     """Distance of every call's tower from the subscriber's centre of activity.
 
-    Distances are computed once per (subscriber, tower) and joined back to the calls.
-    The pair's call count is known from the roll-up, so a pair holding a large share
-    of all calls is salted over several tasks instead of landing in one.
+    All calls of a subscriber at a tower have the same distance, so the roll-up's row is
+    repeated once per call. A row of many calls is first cut into chunks of ``chunk`` calls,
+    which are dealt over tasks; the calls are read once and never joined.
     """
-    # The roll-up feeds both the hot-key count and the join; a reliable checkpoint keeps
-    # the calls from being rolled up twice.
-    located = located_rollup(tower_rollup(calls, keys), towers, keys).checkpoint(eager=True)
-    pair_keys = [*keys, "tower_id"]
-    per_pair = located.select(*pair_keys, "distance_km")
-    rows = located.select(*pair_keys, F.col("call_count").alias("rows"))
-    base = with_subscriber(calls).select(*pair_keys)
-    return salted_join(base, per_pair, pair_keys, "left", rows, **salting)
+    located = located_rollup(tower_rollup(calls, keys), towers, keys)
+    columns = [*keys, "tower_id", "distance_km"]
+    chunks = located.select(*columns, "call_count", F.explode(F.sequence(F.lit(0), F.floor((F.col("call_count") - 1) / chunk))).alias("_chunk"))
+    return (chunks.repartition(*keys, "tower_id", "_chunk")
+            .select(*columns, F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("call_count") - F.col("_chunk") * chunk))))
+            .select(*columns))
 
 
 def tower_duration_shares(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER) -> DataFrame:

@@ -155,40 +155,27 @@ def greedy_correlation_drop(corr: np.ndarray, cutoff: float = CORRELATION_CUTOFF
     survivors exceeds the mean of the matrix without the second column's row; otherwise
     the second goes. Means skip the diagonal and dropped columns.
     """
-    a = np.abs(np.asarray(corr, dtype=float))
-    k = a.shape[0]
-    if k < 2:
-        return []
-    off = a.copy()
-    np.fill_diagonal(off, np.nan)
-    with np.errstate(invalid="ignore"):
-        col_means = np.array([np.nanmean(off[:, j]) if np.any(~np.isnan(off[:, j])) else -np.inf
-                              for j in range(k)])
-    order = sorted(range(k), key=lambda j: -col_means[j])
-    x = a[np.ix_(order, order)]
-    x2 = off[np.ix_(order, order)]
-    dropped = [False] * k
-    for i in range(k - 1):
-        rest = x2[~np.isnan(x2)]
-        if not np.any(rest > cutoff):
-            break
-        if dropped[i]:
-            continue
-        for j in range(i + 1, k):
-            if dropped[i] or dropped[j]:
+    strength = np.abs(np.asarray(corr, dtype=float))
+    known = np.isfinite(strength) & ~np.eye(len(strength), dtype=bool)
+    strength = np.where(known, strength, 0.0)
+    # Sums and counts over the columns that are left, so that means need no new pass.
+    total, count = strength.sum(axis=1), known.sum(axis=1)
+    queue = list(np.argsort(-total / np.maximum(count, 1), kind="stable"))
+    gone: set[int] = set()
+    while queue:
+        first = queue.pop(0)
+        for second in queue:
+            if first in gone:
+                break
+            if second in gone or strength[first, second] <= cutoff:
                 continue
-            if x[i, j] > cutoff:
-                mn1 = np.nanmean(x2[i, :])
-                mn2 = np.nanmean(np.delete(x2, j, axis=0))
-                if mn1 > mn2:
-                    dropped[i] = True
-                    x2[i, :] = np.nan
-                    x2[:, i] = np.nan
-                else:
-                    dropped[j] = True
-                    x2[j, :] = np.nan
-                    x2[:, j] = np.nan
-    return sorted(order[i] for i in range(k) if dropped[i])
+            own = total[first] / count[first]
+            others = (total.sum() - total[second]) / (count.sum() - count[second])
+            loser = first if own > others else second
+            gone.add(int(loser))
+            total, count = total - strength[:, loser], count - known[:, loser]
+            total[loser] = count[loser] = 0
+    return sorted(gone)
 
 
 def correlation_filter(df: DataFrame, cols: Sequence[str], cutoff: float = CORRELATION_CUTOFF) -> DataFrame:

@@ -24,7 +24,8 @@ SKETCH_LG_ENTRIES = 14
 
 
 def _estimate(col: str, lg: int):
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg)).cast("double")
+    # Sketches skip empty strings, which are ids like others; a constant character in front counts them.
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("i"), F.col(col)), lg)).cast("double")
 
 
 def approx_contact_count(calls: DataFrame, keys: Sequence[str] = SUBSCRIBER,

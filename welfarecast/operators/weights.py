@@ -5,7 +5,7 @@
 models need ``ln det(I - lambda W)`` for many ``lambda``: ``W = D^-1 A`` is similar to
 the symmetric ``S = D^-1/2 A D^-1/2``, so the log-determinant is a Chebyshev series
 in ``S`` whose coefficients depend on ``lambda`` and whose traces ``tr T_m(S)`` do not.
-The traces come from sparse matrix products (edge joins) computed once per graph;
+The traces are sums over columns, which tasks compute in blocks from the edge table;
 ``tr T_2m`` and ``tr T_2m+1`` follow from ``T_m`` and ``T_m+1`` by the doubling
 identities, so order 2K needs the polynomials only up to K.
 """
@@ -16,17 +16,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from welfarecast.operators.joins import broadcast_if_small
+# Chebyshev order of the log-determinant series that the error-model fits begin with; they
+# extend it until the terms left out are negligible at the lambda found.
+LOGDET_ORDER = 48
 
-# Chebyshev order of the log-determinant series used by the error-model fits.
-LOGDET_ORDER = 24
+# Regions whose columns one task computes.
+COLUMN_BLOCK = 128
 
 # Relative size below which further Chebyshev terms are dropped from the series for
 # (I - lambda S)^-1 used in the variance of lambda.
-SERIES_TOLERANCE = 1e-8
+SERIES_TOLERANCE = 1e-10
 
 
 def restrict_edges(edges: DataFrame, ids: DataFrame, id_col: str = "gnd_id") -> DataFrame:
@@ -67,136 +71,62 @@ def symmetric_weights(weights: DataFrame) -> DataFrame:
                     (F.lit(1.0) / F.sqrt(F.col("ds") * F.col("dt"))).alias("v"))
 
 
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse product of ``(i, k, v)`` and ``(k, j, v)`` tables."""
-    left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
-    right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
+def _by_column(s: DataFrame, ids: DataFrame, id_col: str, measure, schema: str) -> DataFrame:
+    """Apply ``measure`` to blocks of columns of the graph's polynomials.
 
-
-def _combine(a: DataFrame, fa: float, b: DataFrame, fb: float) -> DataFrame:
-    """``fa * a + fb * b`` for sparse tables; exact zeros are dropped."""
-    both = a.select("i", "j", (F.col("v") * F.lit(fa)).alias("v")).unionByName(
-        b.select("i", "j", (F.col("v") * F.lit(fb)).alias("v")))
-    return both.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
-
-
-# Iterates are cached; two consecutive ones in every CHECKPOINT_EVERY are written to
-# the shared checkpoint folder. Each step reads the two iterates before it, so both of
-# its inputs always lie within a few steps of a cut: plans stay small and a lost
-# executor recomputes at most that many steps.
-CHECKPOINT_EVERY = 4
-
-
-def _persist(df: DataFrame, step: int = 0) -> DataFrame:
-    """Keep an iterate; cut the lineage with a reliable checkpoint at two steps in four.
-
-    Cached iterates are filled by the job of the following step.
+    The recurrence ``T_m+1 = 2 S T_m - T_m-1`` treats every column on its own. Each task
+    gets some regions, whose unit vectors are its columns of ``T_0``, and the edge table of
+    the region graph, and returns sums alone; no product of matrices is stored.
+    ``measure(product, start, own, degree)`` gets the product with S, the block of ``T_0``,
+    the rows of its regions and the degrees of all.
     """
-    if step % CHECKPOINT_EVERY in (0, 1):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    own = ids.select(F.col(id_col).alias("region")).distinct()
+    blocks = own.count() // COLUMN_BLOCK + 1
+    own = own.withColumn("block", F.pmod(F.xxhash64("region"), F.lit(blocks)).cast("int"))
+    edges = s.select("i", "j", "v", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def run(regions, links):
+        if regions.empty:
+            return measure(None, np.zeros((0, 0)), np.zeros(0, int), np.zeros(0))
+        links = links.sort_values(["i", "j"])
+        nodes = np.unique(np.concatenate([regions["region"], links["i"], links["j"]]).astype(np.int64))
+        row, column = np.searchsorted(nodes, links["i"]), np.searchsorted(nodes, links["j"])
+        rows, starts = np.unique(row, return_index=True)
+        weight = links["v"].to_numpy(float)[:, None]
+
+        def product(x):
+            out = np.zeros_like(x)
+            if len(rows):
+                out[rows] = np.add.reduceat(weight * x[column], starts, axis=0)
+            return out
+
+        at = np.searchsorted(nodes, np.sort(regions["region"].to_numpy(np.int64)))
+        start = np.zeros((len(nodes), len(at)))
+        start[at, np.arange(len(at))] = 1.0
+        return measure(product, start, at, np.bincount(row, minlength=len(nodes)).astype(float))
+
+    return own.groupBy("block").cogroup(edges.groupBy("block")).applyInPandas(run, schema)
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    """Union of many sparse tables; their many small partitions are merged (no shuffle)
-    down to the session's default parallelism so the next stage is not all overhead."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    target = out.sparkSession.sparkContext.defaultParallelism
-    return out.coalesce(target) if out.rdd.getNumPartitions() > target else out
-
-
-class ChebyshevBasis:
-    """The polynomials ``T_m(S)`` of one graph, materialised once each and shared.
+def chebyshev_traces(s: DataFrame, ids: DataFrame, order: int, id_col: str = "gnd_id") -> list[float]:
+    """``tr T_m(S)`` for m = 0..order; islands have empty rows in S.
 
-    ``T_0`` is the identity over all ``ids`` (islands included, whose rows of S are
-    zero). ``S`` has one entry per edge, a bounded table, so it is broadcast after a
-    size check and each step ``T_m+1 = 2 S T_m - T_m-1`` is one map-side join plus
-    one shuffle that adds the two parts.
+    S is symmetric, so ``tr T_2m = 2 tr(T_m T_m) - n`` and
+    ``tr T_2m+1 = 2 tr(T_m T_m+1) - tr S``: half as many steps as traces.
     """
+    def measure(product, start, own, degree):
+        traces = np.zeros(order + 3)
+        if len(own):
+            before, now = start, product(start)
+            traces[:2] = len(own), now[own, np.arange(len(own))].sum()
+            for m in range(1, order // 2 + 1):
+                before, now = now, 2 * product(now) - before
+                traces[2 * m] = 2 * (before * before).sum() - traces[0]
+                traces[2 * m + 1] = 2 * (before * now).sum() - traces[1]
+        return pd.DataFrame({"m": np.arange(order + 1), "trace": traces[: order + 1]})
 
-    def __init__(self, s: DataFrame, ids: DataFrame, id_col: str = "gnd_id"):
-        self.s = s.select("i", "j", "v")
-        self.s_b = broadcast_if_small(self.s.select(F.col("i").alias("_si"), F.col("j").alias("_sj"),
-                                                    F.col("v").alias("_sv")))
-        eye = ids.select(F.col(id_col).alias("i")).distinct().select(
-            "i", F.col("i").alias("j"), F.lit(1.0).alias("v"))
-        self.terms: list[DataFrame] = [_persist(eye), _persist(self.s)]
-
-    def _step(self, prev: DataFrame, cur: DataFrame) -> DataFrame:
-        prods = cur.join(self.s_b, cur["i"] == F.col("_sj")).select(
-            F.col("_si").alias("i"), F.col("j"), (F.lit(2.0) * F.col("_sv") * F.col("v")).alias("v"))
-        both = prods.unionByName(prev.select("i", "j", (-F.col("v")).alias("v")))
-        return both.groupBy("i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0)
-
-    def upto(self, k: int) -> list[DataFrame]:
-        while len(self.terms) <= k:
-            self.terms.append(_persist(self._step(self.terms[-2], self.terms[-1]), len(self.terms)))
-        return self.terms[: k + 1]
-
-    def traces(self, order: int) -> list[float]:
-        """``tr T_m(S)`` for m = 0..order.
-
-        Traces up to ``K = ceil(order / 2)`` are read off the diagonals; higher ones use
-        ``tr T_2m = 2 tr(T_m^2) - n`` and ``tr T_2m+1 = 2 tr(T_m T_m+1) - tr S`` (S is
-        symmetric, so ``tr(T_a T_b)`` is the sum of elementwise products). All diagonals
-        come out of one job; all elementwise products come out of one equi-join on
-        ``(i, j, m)``, each entry of ``T_h`` offered to ``T_h`` and ``T_h+1``.
-        """
-        k = max(1, math.ceil(order / 2))
-        terms = self.upto(k)
-        tagged = _union_all([t.select(F.lit(m).alias("m"), "i", "j", "v") for m, t in enumerate(terms)])
-        diag = tagged.where(F.col("i") == F.col("j")).groupBy("m").agg(F.sum("v").alias("tr"))
-        got = {r["m"]: float(r["tr"] or 0.0) for r in diag.collect()}
-        traces = [got.get(m, 0.0) for m in range(k + 1)][: order + 1]
-        if order > k:
-            lows = sorted({m // 2 for m in range(k + 1, order + 1)})
-            left = (tagged.where(F.col("m").isin(lows))
-                    .select(F.col("m").alias("h"), "i", "j", F.col("v").alias("av"),
-                            F.explode(F.array(F.col("m"), F.col("m") + 1)).alias("m")))
-            pairs = left.join(tagged.select("m", "i", "j", F.col("v").alias("bv")), ["m", "i", "j"])
-            sums = {(r["h"], r["m"]): float(r["p"] or 0.0) for r in
-                    pairs.groupBy("h", "m").agg(F.sum(F.col("av") * F.col("bv")).alias("p")).collect()}
-            n, tr_s = traces[0], traces[1]
-            for m in range(k + 1, order + 1):
-                h = m // 2
-                if m % 2 == 0:
-                    traces.append(2.0 * sums.get((h, h), 0.0) - n)
-                else:
-                    traces.append(2.0 * sums.get((h, h + 1), 0.0) - tr_s)
-        return traces
-
-    def series(self, coefs: list[float]) -> DataFrame:
-        """``sum_m coefs[m] T_m(S)`` for m up to ``2K`` while materialising only up to K.
-
-        With ``T_K+j = 2 T_K T_j - T_K-j`` the upper half is ``2 T_K P - Q`` where
-        ``P = sum_j c_K+j T_j`` and ``Q = sum_j c_K+j T_K-j``: one more sparse product.
-        """
-        top = len(coefs) - 1
-        k = max(1, math.ceil(top / 2))
-        terms = self.upto(k)
-
-        def scaled(t, c):
-            return t.select("i", "j", (F.col("v") * F.lit(float(c))).alias("v"))
-
-        def total(parts):
-            return _union_all(parts).groupBy("i", "j").agg(F.sum("v").alias("v"))
-
-        low = [scaled(terms[m], coefs[m]) for m in range(min(k, top) + 1)]
-        high = [(j, coefs[k + j]) for j in range(1, top - k + 1)]
-        if not high:
-            return total(low)
-        p = total([scaled(terms[j], c) for j, c in high])
-        q = total([scaled(terms[k - j], c) for j, c in high])
-        upper = _matmul(terms[k], p).select("i", "j", (F.col("v") * F.lit(2.0)).alias("v"))
-        return total(low + [upper, scaled(q, -1.0)])
-
-
-def chebyshev_traces(s: DataFrame, ids: DataFrame, order: int, id_col: str = "gnd_id") -> list[float]:
-    """``tr T_m(S)`` for m = 0..order (see :meth:`ChebyshevBasis.traces`)."""
-    return ChebyshevBasis(s, ids, id_col).traces(order)
+    sums = _by_column(s, ids, id_col, measure, "m int, trace double").groupBy("m").agg(F.sum("trace").alias("trace"))
+    return [row["trace"] for row in sums.orderBy("m").collect()]
 
 
 def _r_of(lam: float) -> float:
@@ -244,29 +174,37 @@ class LogDet:
         return f_r * g, f_rr * g * g + f_r * g_r * g
 
 
-def trace_ata(basis: ChebyshevBasis, degrees: DataFrame, lam: float, tol: float = SERIES_TOLERANCE) -> float:
+def order_for(lam: float, tol: float = SERIES_TOLERANCE) -> int:
+    """Order from which on the terms of the series for ``lam`` are below ``tol``."""
+    r = abs(_r_of(lam))
+    return 2 if r < tol else max(2, math.ceil(math.log(tol) / math.log(r)) + 1)
+
+
+def trace_ata(s: DataFrame, ids: DataFrame, lam: float, id_col: str = "gnd_id") -> float:
     """``tr(A'A)`` for ``A = W (I - lambda W)^-1``.
 
     ``A = D^-1/2 M D^1/2`` with ``M = S (I - lambda S)^-1``, so
     ``tr(A'A) = sum_ij M_ij^2 d_i / d_j``. ``(I - lambda S)^-1`` is the Chebyshev series
-    ``g0 I + sum_m g_m T_m(S)`` with ``g_m`` proportional to ``r^m``; terms are added
-    until ``r^m`` falls below ``tol``. Islands (degree 0) contribute nothing.
+    ``g0 I + sum_m g_m T_m(S)`` with ``g_m`` proportional to ``r^m``. Islands contribute
+    nothing.
     """
-    if abs(lam) < 1e-12:
-        m_acc = basis.s
-    else:
-        r = _r_of(lam)
-        scale = (1.0 + r * r) / (1.0 - r * r)
-        need = max(2, math.ceil(math.log(tol) / math.log(abs(r))) + 1)
-        coefs = [scale * (1.0 if m == 0 else 2.0 * r ** m) for m in range(need + 1)]
-        coefs[0] -= 1.0                       # G - I
-        g = basis.series(coefs)
-        m_acc = g.select("i", "j", (F.col("v") / F.lit(lam)).alias("v"))
-    d = degrees.select(F.col("src").alias("_node"), F.col("d"))
-    j = (m_acc.join(d.withColumnRenamed("_node", "i").withColumnRenamed("d", "di"), "i")
-         .join(d.withColumnRenamed("_node", "j").withColumnRenamed("d", "dj"), "j"))
-    v = j.agg(F.sum(F.col("v") * F.col("v") * F.col("di") / F.col("dj"))).first()[0]
-    return float(v or 0.0)
+    def measure(product, start, own, degree):
+        if not len(own):
+            return pd.DataFrame({"total": [0.0]})
+        before, now = start, product(start)
+        inverse = now
+        if abs(lam) >= 1e-12:
+            r = _r_of(lam)
+            scale = (1.0 + r * r) / (1.0 - r * r)
+            inverse = (scale - 1.0) * start + 2.0 * scale * r * now
+            for m in range(2, order_for(lam) + 1):
+                before, now = now, 2 * product(now) - before
+                inverse = inverse + 2.0 * scale * r ** m * now
+            inverse = inverse / lam
+        linked = degree[own] > 0
+        return pd.DataFrame({"total": [(inverse[:, linked] ** 2 * degree[:, None] / degree[own][linked]).sum()]})
+
+    return float(_by_column(s, ids, id_col, measure, "total double").agg(F.sum("total")).first()[0] or 0.0)
 
 
 def weight_traces(weights: DataFrame) -> tuple[float, float]:
@@ -275,7 +213,3 @@ def weight_traces(weights: DataFrame) -> tuple[float, float]:
     rev = weights.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("weight").alias("rw"))
     w2 = weights.join(rev, ["src", "dst"]).agg(F.sum(F.col("weight") * F.col("rw"))).first()[0] or 0.0
     return float(ww), float(w2)
-
-
-def degrees(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("d"))

@@ -60,18 +60,25 @@ class SpatialStudy:
     def symmetric(self) -> DataFrame:
         return self._get("sym", lambda: WT.symmetric_weights(self.weights).checkpoint(eager=True))
 
-    def basis(self) -> WT.ChebyshevBasis:
-        return self._get("basis", lambda: WT.ChebyshevBasis(self.symmetric(), self.ids, self.id_col))
-
     def traces(self, order: int | None = None) -> list[float]:
         order = self.order if order is None else order
-        return self._get(("traces", order), lambda: self.basis().traces(order))
+        return self._get(("traces", order), lambda: WT.chebyshev_traces(self.symmetric(), self.ids, order, self.id_col))
 
     def logdet(self) -> WT.LogDet:
         return self._get("logdet", lambda: WT.LogDet(self.traces()))
 
     def trace_ata(self, lam: float) -> float:
-        return WT.trace_ata(self.basis(), WT.degrees(self.weights), lam)
+        return WT.trace_ata(self.symmetric(), self.ids, lam, self.id_col)
+
+    def error_model(self, durbin: bool, name: str) -> R.Fit:
+        """Fit with a log-determinant that is exact at the lambda found."""
+        order = self.order
+        while True:
+            fit = R.fit_spatial_error(self.design(durbin), WT.LogDet(self.traces(order)), self.trace_ata, name)
+            needed = WT.order_for(fit.lam)
+            if needed <= order:
+                return fit
+            order = needed
 
     def ols(self) -> R.Fit:
         return self._get("ols", lambda: R.fit_least_squares(self.design(False), "ols"))
@@ -80,10 +87,10 @@ class SpatialStudy:
         return self._get("slx", lambda: R.fit_least_squares(self.design(True), "slx"))
 
     def sem(self) -> R.Fit:
-        return self._get("sem", lambda: R.fit_spatial_error(self.design(False), self.logdet(), self.trace_ata, "sem"))
+        return self._get("sem", lambda: self.error_model(False, "sem"))
 
     def sdem(self) -> R.Fit:
-        return self._get("sdem", lambda: R.fit_spatial_error(self.design(True), self.logdet(), self.trace_ata, "sdem"))
+        return self._get("sdem", lambda: self.error_model(True, "sdem"))
 
     def fits(self) -> list[R.Fit]:
         return [self.ols(), self.slx(), self.sem(), self.sdem()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,11 +18,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "welfarecast", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "welfarecast", extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     ``master`` defaults to the one configured by the deployment (``spark-submit``), and
     to ``local[*]`` when none is. The web UI stays off; jobs are batch runs.
+    ``checkpoint_dir`` is where jobs keep stages; on a cluster all machines must share it.
     """
     from pyspark import SparkConf
 
@@ -34,40 +35,20 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.master("local[*]")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a local master without the setting (tests, a laptop) a fresh folder is made and
-    set, so checkpoint() works too. On a cluster the setting must come from the
-    deployment: a machine-local folder would not survive the loss of an executor.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``, for stages and checkpoints."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        try:
-            configured = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            configured = None
-    if configured:
-        return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
-                           "before running stage-writing jobs on a cluster")
-    folder = tempfile.mkdtemp(prefix="welfarecast-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+        raise RuntimeError("no checkpoint folder: start the session with spark.checkpoint.dir, or with "
+                           "build_session(checkpoint_dir=...); on a cluster it must be a shared folder")
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:

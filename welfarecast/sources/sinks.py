@@ -26,8 +26,9 @@ def write_stage(df: DataFrame, root: str, stage: str, start: int, end: int,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a headed CSV folder (one part file per partition)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a headed CSV folder (one part file per partition). Blanks around values stay."""
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

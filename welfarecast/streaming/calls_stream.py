@@ -91,6 +91,8 @@ def start_usage_stream(spark: SparkSession, source_dir: str, cells: DataFrame, s
 # folders of the subscribers it touched.
 STATE_BUCKETS = 64
 
+NIGHT_DATES = "subscriber_id string, tower_id string, call_date_yyyymmdd int, batch_id int, bucket int"
+
 
 def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.col("subscriber_id")), F.lit(STATE_BUCKETS)).cast("int")
@@ -103,7 +105,8 @@ def _home_writer(spark: SparkSession, triples_table: str, table: str):
         changed = batch.select("subscriber_id").distinct().withColumn("bucket", _bucket())
         # At most STATE_BUCKETS values: a bounded list that prunes the state's folders.
         buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        state = spark.read.parquet(triples_table).where(F.col("bucket").isin(buckets))
+        # Batches without night calls leave no file to take the columns from.
+        state = spark.read.schema(NIGHT_DATES).parquet(triples_table).where(F.col("bucket").isin(buckets))
         seen = state.join(changed, ["bucket", "subscriber_id"], "left_semi")
         rollup = (seen.groupBy("subscriber_id", "tower_id")
                   .agg(F.count("call_date_yyyymmdd").alias("home_days"))
