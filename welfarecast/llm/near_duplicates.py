@@ -39,6 +39,8 @@ RUN = 4
 SHORT = 24
 # How far the estimate may fall short: four standard deviations at a similarity of 0.8.
 SLACK = 0.24
+# The same for the part of a sketch that two documents share, with three deviations.
+REST_SLACK = 0.14
 # Documents of a long list that are compared with as many others in one task.
 BLOCK = 2048
 
@@ -92,9 +94,9 @@ def _confirm(similarity: int):
     return run
 
 
-def _similar(least: float):
+def _similar(similarity: float):
     """Pairs of a searching and another document, of different components, of which the
-    sketches share at least the given part of the smaller one."""
+    sketches share about as many values as sets of their sizes and that similarity do."""
     def run(block: pa.Table) -> pa.Table:
         ids, component = block["doc_id"].to_numpy(), block["component_id"].to_numpy()
         sizes = pc.list_value_length(block["sketch"]).to_numpy()
@@ -115,7 +117,11 @@ def _similar(least: float):
             for side, mask in zip(held, (searching[row], ~searching[row]), strict=True):
                 side[place[row[inside & mask]], new[column[inside & mask]]] = 1
             shared += held[0] @ held[1].T
-        found = shared >= least * np.minimum(sizes[left][:, None], sizes[right][None])
+        count = block["n_shingles"].to_numpy()
+        a, b = count[left][:, None], count[right][None]
+        smaller, larger = np.minimum(a, b), np.maximum(a, b)
+        part = similarity / (1 + similarity) * (1 + smaller / larger)
+        found = (shared >= (part - REST_SLACK) * np.minimum(larger, SKETCH)) & (smaller >= similarity * larger - 1e-9)
         found &= component[left][:, None] != component[right][None]
         a, b = np.nonzero(found)
         a, b = ids[left[a]], ids[right[b]]
@@ -123,7 +129,7 @@ def _similar(least: float):
     return run
 
 
-def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, least: float) -> DataFrame:
+def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
     """Similar pairs of the long lists that lie in different components."""
     placed = entries.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     largest = (placed.groupBy("key", "component_id").agg(F.count("*").alias("n")).groupBy("key")
@@ -135,10 +141,10 @@ def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, least:
             .withColumn("blocks", F.ceil(F.col("length") / BLOCK).cast("int"))
             .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    columns = ["key", "doc_id", "component_id", "sketch"]
+    columns = ["key", "doc_id", "n_shingles", "component_id", "sketch"]
     members = long.select(*columns, F.col("own").alias("x"), F.col("other").alias("y"), F.lit(False).alias("searching"))
     searching = long.where("component_id <> largest").select(*columns, F.col("other").alias("x"), F.col("own").alias("y"), F.lit(True).alias("searching"))
-    return members.union(searching).groupBy("key", "x", "y").applyInArrow(_similar(least), "a long, b long").distinct()
+    return members.union(searching).groupBy("key", "x", "y").applyInArrow(_similar(similarity), "a long, b long").distinct()
 
 
 def _entries(sketches: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
               .where(100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles"))
               .where(estimate >= similarity - SLACK).select("a", "b"))
     components = connected_components(_confirmed(documents, stored(likely, "pairs"), shingle_words, percent))
-    rest = stored(_rest(entries, sketches, components.withColumnRenamed("id", "doc_id"), similarity - SLACK), "rest")
+    rest = stored(_rest(entries, sketches, components.withColumnRenamed("id", "doc_id"), similarity), "rest")
     if not rest.isEmpty():
         more = _confirmed(documents, rest, shingle_words, percent)
         components = connected_components(more.union(components.select("id", "component_id")))
