@@ -108,7 +108,7 @@ def tower_features_job(spark: SparkSession, cdr_path: str, cells_path: str, towe
     """Raw records of one period to the headed CSV of tower features; returns its path."""
     clean = clean_calls_job(spark, cdr_path, cells_path, start, end, out_root)
     stages = feature_stages_job(spark, clean, towers_path, start, end, out_root)
-    towers = TW.tower_means(merge_stages(spark, stages)).coalesce(1)
+    towers = TW.tower_means(merge_stages(spark, stages)).repartition(1)
     return write_csv(towers, f"{out_root}/tower_features_{start}_{end}")
 
 
@@ -117,7 +117,7 @@ def region_features_job(spark: SparkSession, tower_csv: str, intersections_path:
     """Tower features CSV to the headed CSV of region features."""
     towers = read_csv(spark, tower_csv, TOWER_FEATURE_SCHEMA)
     weights = areal.overlay_weights(read_intersections(spark, intersections_path), read_areas(spark, areas_path))
-    return write_csv(areal.areal_interpolate(towers, weights).coalesce(1), out_path)
+    return write_csv(areal.areal_interpolate(towers, weights).repartition(1), out_path)
 
 
 def monthly_tower_features_job(spark: SparkSession, cdr_path: str, cells_path: str, towers_path: str,

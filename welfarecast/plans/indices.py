@@ -153,7 +153,7 @@ def pca_loadings_table(spark: SparkSession, root: str) -> DataFrame:
 
 def pca_indices_job(inputs: RegionInputs) -> dict[str, str]:
     """Fit the four indices and write one headed CSV per source."""
-    return {s: write_csv(inputs.index(s).coalesce(1), f"{inputs.run}/pca_{s}_index") for s in PCA_SOURCES}
+    return {s: write_csv(inputs.index(s).repartition(1), f"{inputs.run}/pca_{s}_index") for s in PCA_SOURCES}
 
 
 def pca_indices_table(spark: SparkSession, root: str) -> DataFrame:

@@ -302,7 +302,7 @@ class FinalModel:
     def write(self) -> str:
         """Fit the comparison models and tests as well, then write the predictions CSV."""
         self.study.report().collect()
-        return write_csv(self.predictions().coalesce(1), f"{self.m.run}/predictions")
+        return write_csv(self.predictions().repartition(1), f"{self.m.run}/predictions")
 
     def scores(self, predictions: DataFrame) -> DataFrame:
         truth = self.complete.select(F.col("gnd_id").cast("string").alias("gnd_id"), "split", PR.TARGET)
