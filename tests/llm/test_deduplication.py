@@ -1,8 +1,9 @@
 """Passages and near duplicates against brute force over small documents."""
 
 import re
+from itertools import combinations, product
 
-from welfarecast.llm.near_duplicates import near_duplicates
+from welfarecast.llm.near_duplicates import _entries, _pairs, near_duplicates
 from welfarecast.llm.substrings import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +50,20 @@ def test_long_lists_lose_no_link(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()} == dict(enumerate(label))
 
 
+def test_small_sets_share_a_list_in_every_arrangement(spark):
+    """All ways in which the values that only one of two similar sets holds can be sorted."""
+    rows = []
+    for union in range(4, 17):
+        for single in range(1, union // 5 + 1):
+            for places in combinations(range(union), single):
+                for sides in product((0, 1), repeat=single):
+                    own = dict(zip(places, sides, strict=True))
+                    first = 100 * len(rows)
+                    rows += [[first + i for i in range(union) if own.get(i, side) == side] for side in (0, 1)]
+    sketches = spark.createDataFrame([(i, len(x), x) for i, x in enumerate(rows)], "doc_id long, n_shingles long, sketch array<long>")
+    assert {(r.a, r.b) for r in _pairs(_entries(sketches)).collect()} == {(i, i + 1) for i in range(0, len(rows), 2)}
+
+
 def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     assert near_duplicates(none).count() == 0

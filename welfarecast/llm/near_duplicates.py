@@ -151,10 +151,10 @@ def _entries(sketches: DataFrame) -> DataFrame:
     """The inverted lists of more than one document, a row for each document in them."""
     runs = F.expr(f"""transform(sequence(0, greatest(size(sketch) - {RUN}, 0)), i -> xxhash64(slice(sketch, i + 1, {RUN})))""")
     # Sets of up to 15 shingles can be linked with no more than three equal neighbours,
-    # those of four and five with no more than two.
-    fewer = F.expr("case when n_shingles in (4, 5) then transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))) "
-                   "when n_shingles <= 15 then transform(sequence(1, size(sketch) - 2), i -> xxhash64(slice(sketch, i, 3))) else array() end")
-    entries = sketches.where("n_shingles > 3").select("doc_id", "n_shingles", F.explode(F.array_distinct(F.concat(runs, fewer))).alias("key"))
+    # those of four and five among themselves with no more than two.
+    three = F.expr("if(n_shingles <= 15, transform(sequence(1, size(sketch) - 2), i -> xxhash64(slice(sketch, i, 3))), array())")
+    two = F.expr("if(n_shingles <= 5, transform(sequence(1, size(sketch) - 1), i -> xxhash64(slice(sketch, i, 2))), array())")
+    entries = sketches.where("n_shingles > 3").select("doc_id", "n_shingles", F.explode(F.array_distinct(F.concat(runs, three, two))).alias("key"))
     lists = (entries.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("first"),
                                         F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("shortest"))
              .where("length > 1"))
