@@ -3,6 +3,8 @@
 import re
 from itertools import combinations, product
 
+from llm_text import prose
+
 from welfarecast.llm.near_duplicates import _entries, _pairs, near_duplicates
 from welfarecast.llm.substrings import remove_repeated_passages
 
@@ -64,6 +66,13 @@ def test_small_sets_share_a_list_in_every_arrangement(spark):
     assert {(r.a, r.b) for r in _pairs(_entries(sketches)).collect()} == {(i, i + 1) for i in range(0, len(rows), 2)}
 
 
+def test_beginnings_of_documents_are_linked(spark):
+    """Pairs of 100 shingles and the first 80 of them, of which the sketches hold a part."""
+    texts = [" ".join(prose(i // 2, 103)[: 83 if i % 2 else 103]) for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()} == {i: i // 2 * 2 for i in range(800)}
+
+
 def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     assert near_duplicates(none).count() == 0

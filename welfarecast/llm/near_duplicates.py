@@ -43,6 +43,7 @@ SLACK = 0.24
 REST_SLACK = 0.14
 # Documents of a long list that are compared with as many others in one task.
 BLOCK = 2048
+_HIGHEST = np.uint64(1 << 63)
 
 
 def _sets(texts: pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
@@ -66,7 +67,8 @@ def _sketches(size: int):
                 for found in _sets(part["text"], size):
                     counts.append(len(found))
                     digests.append(b"".join(int(x.sum()).to_bytes(8, "little") for x in (mix(found), mix(~found))))
-                    sketches.append(found[:SKETCH].view(np.int64))
+                    # With the highest bit turned over, signed numbers sort as the unsigned ones did.
+                    sketches.append((found[:SKETCH] ^ _HIGHEST).view(np.int64))
                 yield pa.record_batch([part["doc_id"].combine_chunks(), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                                        pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "sketch"])
     return run
