@@ -3,9 +3,10 @@
 import re
 from itertools import combinations, product
 
+import pyarrow as pa
 from llm_text import prose
 
-from welfarecast.llm.near_duplicates import _entries, _pairs, near_duplicates
+from welfarecast.llm.near_duplicates import _entries, _pairs, _similar, near_duplicates
 from welfarecast.llm.substrings import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +74,14 @@ def test_beginnings_of_documents_are_linked(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()} == {i: i // 2 * 2 for i in range(800)}
 
 
+def test_rest_of_long_lists_allows_for_unlucky_sketches():
+    """Sets of 800 and 1,000 shingles at a similarity of 0.8 share 45 values of a sketch on
+    average, and 36 in a few of a thousand pairs."""
+    block = pa.table({"doc_id": [1, 2], "component_id": [1, 2], "n_shingles": [800, 1000], "searching": [True, False],
+                      "sketch": pa.array([range(56), range(20, 76)], pa.list_(pa.int32()))})
+    assert _similar(0.8)(block).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     assert near_duplicates(none).count() == 0

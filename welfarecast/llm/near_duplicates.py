@@ -16,8 +16,8 @@ all their shingles. Documents that reach each other over links form a component.
    confirm the others.
 5. A longer list can then still hold documents outside its largest component. Their
    sketches are compared with those of the whole list, in blocks, and the similar pairs
-   confirmed in the same way, so no link between components is lost to the length of a
-   list.
+   confirmed in the same way. Of the links between components that only a long list can
+   show, the estimate misses about one in 50,000 at a similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -37,10 +37,9 @@ from welfarecast.llm.text import Words, mix, slices, window_hashes
 SKETCH = 56
 RUN = 4
 SHORT = 24
-# How far the estimate may fall short: four standard deviations at a similarity of 0.8.
+# How far the estimate, or the part of a sketch that two documents share, may fall short:
+# over four standard deviations at a similarity of 0.8.
 SLACK = 0.24
-# The same for the part of a sketch that two documents share, with three deviations.
-REST_SLACK = 0.14
 # Documents of a long list that are compared with as many others in one task.
 BLOCK = 2048
 _HIGHEST = np.uint64(1 << 63)
@@ -123,7 +122,7 @@ def _similar(similarity: float):
         a, b = count[left][:, None], count[right][None]
         smaller, larger = np.minimum(a, b), np.maximum(a, b)
         part = similarity / (1 + similarity) * (1 + smaller / larger)
-        found = (shared >= (part - REST_SLACK) * np.minimum(larger, SKETCH)) & (smaller >= similarity * larger - 1e-9)
+        found = (shared >= (part - SLACK) * np.minimum(larger, SKETCH)) & (smaller >= similarity * larger - 1e-9)
         found &= component[left][:, None] != component[right][None]
         a, b = np.nonzero(found)
         a, b = ids[left[a]], ids[right[b]]
