@@ -32,7 +32,8 @@ def test_mix_meets_its_targets(odd_documents):
 def test_token_files_hold_the_tokenizers_ids(spark, odd_documents):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    more = spark.createDataFrame([(20, "It's  3 o'clock, we've\tgot <|endoftext|> \n\n a\nb c² ½x\r\n"), (21, "naïve—don't\n日本 語's 12a\0b")], "doc_id long, text string")
+    more = spark.createDataFrame([(20, "It's  3 o'clock, we've\tgot <|endoftext|> \n\n a\nb c² ½x\r\n"), (21, "naïve—don't\n日本 語's 12a\0b"),
+                                  (22, "a\tb\tc\n\n\nd"), (23, "a\u00a0b  c")], "doc_id long, text string")
     docs = odd_documents.select("doc_id", "text").union(more)
     path = new_run_dir(spark, "tokens")
     write_tokens(docs, path, file, end=2)
