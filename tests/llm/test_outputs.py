@@ -70,6 +70,16 @@ def test_salvage_goes_on_behind_damage():
     assert [start for start, *_ in found[1:]] == [end for _, end, *_ in found[:-1]]
 
 
+def test_salvage_reads_all_records_of_a_gzip_member():
+    """An archive compressed as a whole; the wrong length of its first record is made up."""
+    import gzip
+    record = lambda text: b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(text), text)
+    whole = gzip.compress(record(b"lost").replace(b": 4", b": 9") + record(b"one") + record(b"two"))
+    found = list(salvage(whole + gzip.compress(record(b"three") + record(b"four"))))
+    assert [headers and block for *_, headers, block in found] == [None, b"one", b"two", b"three", b"four"]
+    assert {entry[:2] for entry in found[:3]} == {(0, len(whole))}
+
+
 def test_top_vectors_equal_brute_force(spark):
     values = np.round(np.random.default_rng(1).normal(size=(300, 8)), 2)
     values[50:120] = values[0]

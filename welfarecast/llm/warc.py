@@ -79,28 +79,35 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     return headers, block, body + int(length) + 4
 
 
-def _member(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """The same for a gzip member that holds one record."""
+def _member(data: bytes, at: int) -> tuple[list[tuple[dict[str, str] | None, bytes]], int]:
+    """Headers and block of all records and gaps in the gzip member at ``at``, and its end;
+    nothing if it is damaged or holds no valid record."""
     unpack = zlib.decompressobj(31)
     try:
         content = unpack.decompress(data[at:])
     except zlib.error:
-        return None
-    found = _record(content, 0) if unpack.eof else None
-    return found and (found[0], found[1], len(data) - len(unpack.unused_data))
+        return [], at
+    found = [entry[2:] for entry in salvage(content, packed=False)] if unpack.eof else []
+    return found if any(headers is not None for headers, _ in found) else [], len(data) - len(unpack.unused_data)
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Start, end, headers and block of every record in ``data``, and of every gap between
-    them, with None for its headers and no block."""
+    them, with None for its headers and no block. What a gzip member holds has the start and
+    end of the member; without ``packed``, members are not unpacked."""
     at = gap = 0
     while at < len(data):
-        found = _member(data, at) if data.startswith(_MEMBER, at) else _record(data, at)
+        if packed and data.startswith(_MEMBER, at):
+            found, end = _member(data, at)
+        else:
+            record = _record(data, at)
+            found, end = ([record[:2]], record[2]) if record else ([], at)
         if found:
             if gap < at:
                 yield gap, at, None, b""
-            yield at, found[2], found[0], found[1]
-            at = gap = found[2]
+            for headers, block in found:
+                yield at, end, headers, block
+            at = gap = end
         else:
             following = [x for x in (data.find(_VERSION, at + 1), data.find(_MEMBER, at + 1)) if x > 0]
             at = min(following, default=len(data))
@@ -122,7 +129,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     size = _headers(http).get("content-length", "")
                     rows.append((file, start, end, headers.get("warc-type"), headers.get("warc-record-id"), headers.get("warc-refers-to"), headers.get("warc-target-uri"),
                                  headers.get("warc-payload-digest"), int(size) if re.fullmatch(r"[0-9]{1,15}", size) else len(payload), payload))
-                held += end - start
+                held += len(block) + 1000
                 if held > 4 << 20:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
                     rows, held = [], 0
@@ -134,7 +141,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Return the records and gaps of all files at ``path``: file, start, end, type (``gap``
     for bytes that belong to no valid record), record_id, refers_to, target, digest,
     payload_bytes and payload. A revisit has the size and digest of the payload it refers
-    to, and an empty payload. Each file is read by one task and must fit in its memory."""
+    to, and an empty payload. Records and gaps in a gzip member have the start and end of the
+    member. Each file is read by one task and must fit, unpacked, in its memory."""
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
     return files.mapInArrow(_read, "file string, start long, end long, type string, record_id string, refers_to string, target string, digest string, payload_bytes long, payload binary")
 
