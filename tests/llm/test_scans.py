@@ -26,6 +26,22 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license_id) for r in license_notices(docs, notices).collect()} == {(i, name) for i, (name, _) in enumerate(NOTICES)}
 
 
+def test_license_headers_of_real_files(spark):
+    texts = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',
+        "MIT": "It is released under the MIT License, as is the rest.",
+        "GPL-2.0": " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.",
+        "GPL-3.0": "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        "LGPL-2.1": "modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "AGPL-3.0": "it under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.",
+        "BSD-2-Clause": "and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    notices = spark.createDataFrame(NOTICES, "license_id string, text string")
+    assert {(r.doc_id, r.license_id) for r in license_notices(docs, notices).collect()} == set(enumerate(texts))
+
+
 def test_severity_on_held_out_documents(spark):
     """The words zorg and blarg are made up to stand for insults."""
     chosen = np.random.default_rng(3)
