@@ -19,6 +19,16 @@ def test_decontamination_tolerates_substitutions(spark):
     assert {(r.doc_id, r.item_id, round(r.overlap, 2)) for r in contaminated_documents(docs, items).collect()} == {(0, 5, 1.0), (1, 5, 0.8)}
 
 
+def test_decontamination_finds_long_passages(spark):
+    """A part of a long item, and items with a word put in or left out in the middle."""
+    long, short = prose(11, 59), prose(12, 16)
+    texts = [prose(13, 20) + long[7:52] + prose(14, 20), long[:30] + ["new"] + long[30:], short[:8] + ["new"] + short[8:], short[:8] + short[9:], long[:9] + prose(15, 30)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(long)), (6, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): round(r.overlap, 2) for r in contaminated_documents(docs, items).collect()}
+    assert found == {(0, 5): 0.76, (1, 5): 1.0, (2, 6): 1.0, (3, 6): 0.94}
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(i, 15 + i)) + "\n" + text + "\n" + " ".join(prose(i + 50, 9)) for i, (_, text) in enumerate(NOTICES)]
     docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, "License"), (92, "licensed under the apple tree")], "doc_id long, text string")

@@ -1,9 +1,11 @@
-"""Documents that hold benchmark items, also with some words replaced.
+"""Documents that hold benchmark items or long passages of them, also with some words changed.
 
 Spaced seeds look at a fixed choice of word positions and ignore those between them, so
 that a replaced word breaks only the seeds that look at it. Where four fifths of an item
-of 15 words are left, at least one seed survives whichever words were replaced. Documents and items whose seeds have equal hashes are then aligned at
-that place and compared word by word.
+of 15 words are left, at least one seed survives whichever words were replaced. Documents
+and items whose seeds have equal hashes are then aligned at that place and compared word by
+word, in every window of ``WINDOW`` words. Alignments up to ``SHIFT`` words apart count
+together, so that a word put in or left out does not part a passage.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from welfarecast.llm.common import small, stored, table
 MASKS = ((0, 1, 2, 4), (0, 1, 4, 6))
 SPAN = 1 + max(max(mask) for mask in MASKS)
 SHORTEST = 5
+WINDOW, SHIFT = 15, 3
 
 
 def _seeds(hashed: DataFrame, key: str) -> DataFrame:
@@ -28,10 +31,11 @@ def _seeds(hashed: DataFrame, key: str) -> DataFrame:
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Return doc_id, item_id and overlap for every document that holds a benchmark item.
+    """Return doc_id, item_id and overlap for every document that quotes a benchmark item.
 
-    ``overlap`` is the part of the item's words that stand in the document at their place,
-    lower-cased; pairs below ``similarity`` are left out. Items of fewer than five words
+    A document quotes an item if ``similarity`` of the words in some window of the item, or
+    of all its words, stand in the document at their place, lower-cased. ``overlap`` is that
+    part of all the item's words, at the best place. Items of fewer than five words
     say too little and match nothing, and neither do null texts. Equal items match the
     same documents. ``documents`` needs doc_id and text, ``benchmark`` item_id and text;
     other columns are ignored.
@@ -41,13 +45,18 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, similarit
     hits = (_seeds(documents.select("doc_id", word_hashes("text").alias("words")), "doc_id").join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("at") - F.col("offset")).alias("start")).distinct())
     hits = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start")).alias("hits")), "hits")
-    equal = F.expr("size(filter(sequence(0, size(item) - 1), i -> get(words, start + i) = item[i])) / size(item)")
+    near = F.expr(f"transform(filter(hits, h -> h.item_id = hit.item_id and abs(h.start - hit.start) <= {SHIFT}), h -> h.start)")
+    equal = F.expr("transform(sequence(0, size(item) - 1), i -> if(exists(near, s -> get(words, s + i) = item[i]), 1, 0))")
+    overlap = F.expr("size(filter(equal, x -> x = 1)) / size(equal)")
+    window = f"least(size(equal), {WINDOW})"
+    best = F.expr(f"array_max(transform(sequence(1, size(equal) - {window} + 1), i -> size(filter(slice(equal, i, {window}), x -> x = 1)))) / {window}")
     return (documents.select("doc_id", "text").join(small(hits), "doc_id")
             .select("doc_id", word_hashes("text").alias("words"), "hits")
-            .select("doc_id", "words", F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
+            .select("doc_id", "words", "hits", F.explode("hits").alias("hit")).select("doc_id", "words", near.alias("near"), "hit.item_id")
             .join(small(items.withColumnRenamed("words", "item")), "item_id")
-            .select("doc_id", "item_id", equal.alias("overlap"))
-            .where(F.col("overlap") >= similarity)
+            .select("doc_id", "item_id", equal.alias("equal"))
+            .select("doc_id", "item_id", overlap.alias("overlap"), best.alias("best"))
+            .where(F.greatest("overlap", "best") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap")))
 
 
