@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_DIR``.
-"""
+"""Shared fixtures: one local Spark session and the test tables in DuckDB."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
 import pytest
+from table_checks import data_dir, duck_connection
 
 from welfarecast.session import build_session
 
-TABLES = ["cdr_calls", "cell_lookup", "tower_locations", "gnd_intersections", "gnd_areas",
-          "census_counts", "satellite_covariates", "gnd_polygons"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,47 +24,3 @@ def spark():
 @pytest.fixture(scope="session")
 def duck_sf001():
     return duck_connection(data_dir("sf0.01"))
-
-
-def duck_connection(root: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits: int = 7):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
-    return v
-
-
-def rows_of_spark(df, digits: int = 7):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str, digits: int = 7):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(left, right, rel: float = 1e-6):
-    """Multisets of rows agree, floats within a relative tolerance."""
-    assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
-    for a, b in zip(left, right):
-        assert len(a) == len(b), (a, b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
-            elif isinstance(x, (int, float)) and isinstance(y, (int, float)):
-                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y, (a, b)

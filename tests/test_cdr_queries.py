@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of_duck, rows_of_spark
+from table_checks import assert_same_rows, data_dir, rows_of_duck, rows_of_spark
 from welfarecast.plans import cdr, cdr_sql
 
 CASES = [

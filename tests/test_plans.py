@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from welfarecast.operators import areal, calls as C, towers as TW
 from welfarecast.sources.tables import load_tables
 

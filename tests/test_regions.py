@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from welfarecast.operators import census as CS, geometry as G, prepare as PR, sketches as SK, social as S
 from welfarecast.operators.mobility import unique_towers
 from welfarecast.operators.pca import fit_pca
@@ -28,7 +28,7 @@ def test_census_shares_exclude_other(spark):
 
 
 def test_census_shares_match_reference_sql(spark, duck_sf001):
-    from conftest import assert_same_rows, rows_of_duck, rows_of_spark
+    from table_checks import assert_same_rows, rows_of_duck, rows_of_spark
     from welfarecast.plans.indices import CENSUS_SHARES_SQL, census_shares_table
     got = rows_of_spark(census_shares_table(spark, data_dir("sf0.01")))
     assert_same_rows(got, rows_of_duck(duck_sf001, CENSUS_SHARES_SQL))
@@ -135,7 +135,7 @@ def test_contiguity_brute_force(spark):
 
 
 def test_neighbours_match_reference_sql(spark, duck_sf001):
-    from conftest import assert_same_rows, rows_of_duck, rows_of_spark
+    from table_checks import assert_same_rows, rows_of_duck, rows_of_spark
     from welfarecast.plans import models
     root = data_dir("sf0.01")
     assert_same_rows(rows_of_spark(models.contiguity_edges_table(spark, root)),

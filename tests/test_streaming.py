@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of_spark
+from table_checks import assert_same_rows, data_dir, rows_of_spark
 from welfarecast.operators import calls as C, mobility as M, usage as U
 from welfarecast.plans.cdr import PERIOD_END, PERIOD_START, read_clean_calls
 from welfarecast.sources.tables import load_tables
