@@ -132,3 +132,26 @@ def document_windows(words: Words, hashes: np.ndarray, size: int, multiplier: in
     found = window_hashes(hashes, size, multiplier)
     at = np.flatnonzero(words.row[: len(found)] == words.row[size - 1:]) if len(found) else np.zeros(0, np.int64)
     return at, found[at]
+
+
+def shingle_sets(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word shingles of every text, with A to Z lower-cased.
+
+    Returns all sets' hashes, ascending within each set, and where each set starts, with one
+    entry more than there are texts. Fewer words than a shingle has are one shingle; a text
+    without words has none.
+    """
+    words = Words(texts, lower=True)
+    hashes = words.hashes()
+    at, found = document_windows(words, hashes, size)
+    row = words.row[at]
+    counts = np.diff(words.first)
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    if len(short):
+        row = np.concatenate((row, short))
+        found = np.concatenate((found, *[window_hashes(hashes[words.first[i]: words.first[i + 1]], int(counts[i])) for i in short]))
+    order = np.lexsort((found, row))
+    row, found = row[order], found[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+    return found[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
