@@ -41,6 +41,8 @@ CASES = [
     ("monthly_tower_features", cdr.monthly_tower_features_table, cdr_sql.MONTHLY_TOWER_FEATURES_SQL),
     ("cdr_quality_report", cdr.cdr_quality_report_table, cdr_sql.CDR_QUALITY_REPORT_SQL),
     ("subscriber_active_days", cdr.subscriber_active_days_table, cdr_sql.SUBSCRIBER_ACTIVE_DAYS_SQL),
+    ("home_tower_ties", cdr.home_tower_ties_table, cdr_sql.HOME_TOWER_TIES_SQL),
+    ("home_tower_moves", cdr.home_tower_moves_table, cdr_sql.HOME_TOWER_MOVES_SQL),
     ("tower_features_weighted", cdr.tower_features_weighted_table, cdr_sql.TOWER_FEATURES_WEIGHTED_SQL),
 ]
 

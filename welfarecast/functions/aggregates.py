@@ -38,8 +38,3 @@ def all_or_null_sum(x: Column | str) -> Column:
     """Sum that is NULL as soon as one input row is NULL (R's ``sum`` without ``na.rm``)."""
     c = F.col(x) if isinstance(x, str) else x
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
-
-
-def min_by_struct(fields: list[Column]) -> Column:
-    """Smallest struct in field order; use it for a deterministic top-1 per group."""
-    return F.min(F.struct(*fields))

@@ -7,6 +7,8 @@ the raw text column with literals and is pushed into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.select("cellid", "tower_id").distinct()
 
 
-def attach_tower(resolved: DataFrame, cells: DataFrame) -> DataFrame:
+def attach_tower(resolved: DataFrame, cells: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Place each call at the tower of its cell; calls on unknown cells drop.
 
     Cell ids match exactly (case and spaces count). The lookup is a dimension table
@@ -94,7 +96,7 @@ def attach_tower(resolved: DataFrame, cells: DataFrame) -> DataFrame:
     """
     lookup = broadcast_if_small(distinct_cells(cells))
     joined = resolved.join(lookup, resolved["cell_id"] == lookup["cellid"], "inner")
-    return joined.select(*CLEAN_COLUMNS)
+    return joined.select(*columns)
 
 
 def clean_calls(cdr: DataFrame, cells: DataFrame, start: int, end: int) -> DataFrame:
@@ -106,6 +108,18 @@ def clean_calls(cdr: DataFrame, cells: DataFrame, start: int, end: int) -> DataF
     return attach_tower(resolve_calls(cdr, start, end), cells)
 
 
+def clean_calls_by_period(cdr: DataFrame, cells: DataFrame, periods: Sequence[tuple[int, int]]) -> DataFrame:
+    """:func:`clean_calls` of several periods from one pass over the raw legs.
+
+    ``period_start`` leads each row; a call in two overlapping periods comes once for each.
+    """
+    start, end = min(s for s, _ in periods), max(e for _, e in periods)
+    inside = F.array(*[F.when(in_period(s, e), F.lit(s)) for s, e in periods])
+    keyed = filter_period(cdr, start, end).withColumn("period_start", F.explode(F.array_compact(inside)))
+    resolved = label_direction(resolve_parties(split_call_time(keyed))).withColumnRenamed("CELL_ID", "cell_id")
+    return attach_tower(resolved, cells, ["period_start", *CLEAN_COLUMNS])
+
+
 def reject_reasons(cdr: DataFrame, cells: DataFrame, start: int, end: int) -> DataFrame:
     """The raw legs that :func:`clean_calls` discards, with the reason.
 

@@ -92,9 +92,3 @@ def island_regions(polygons: DataFrame, vertices: DataFrame, edges: DataFrame,
     counts = vertices.groupBy(id_col).agg(F.count(F.lit(1)).alias("vertex_count"))
     return lonely.join(counts, id_col, "left").select(
         id_col, F.coalesce(F.col("vertex_count"), F.lit(0)).cast("long").alias("vertex_count"))
-
-
-def restrict_regions(regions: DataFrame, ids: DataFrame, id_col: str = "code_7", ids_col: str = "gnd_id") -> DataFrame:
-    """Polygons of the listed regions only (a semi join)."""
-    keep = ids.select(F.col(ids_col).alias(id_col))
-    return regions.join(keep, id_col, "left_semi")

@@ -111,11 +111,6 @@ def stratified_split(df: DataFrame, id_col: str = "gnd_id", share: float = TRAIN
                          (F.col("_rank") <= F.ceil(F.col("_n") * F.lit(share))).alias("is_train"))
 
 
-def holdout(df: DataFrame, train: DataFrame, id_col: str = "gnd_id") -> DataFrame:
-    """Rows of ``df`` not chosen for training."""
-    return df.join(train.select(id_col), id_col, "left_anti")
-
-
 def near_zero_variance(df: DataFrame, cols: Sequence[str], freq_cut: float = FREQ_CUT,
                        unique_cut: float = UNIQUE_CUT) -> DataFrame:
     """Flag constant or nearly constant columns; NULL and NaN values are not counted.
@@ -174,7 +169,7 @@ def greedy_correlation_drop(corr: np.ndarray, cutoff: float = CORRELATION_CUTOFF
             loser = first if own > others else second
             gone.add(int(loser))
             total, count = total - strength[:, loser], count - known[:, loser]
-            total[loser] = count[loser] = 0
+            total[list(gone)] = count[list(gone)] = 0
     return sorted(gone)
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,14 @@ class Design:
         """Gram matrix of ``(I - lambda W) V``."""
         return self.g - lam * (self.c + self.c.T) + lam * lam * self.h
 
+    def without(self, predictors: Sequence[str]) -> Design:
+        """The design less some predictors and their lags, from parts of the same products."""
+        gone = {*predictors, *map(lag_name, predictors)}
+        keep = [i for i, t in enumerate([*self.terms, self.y]) if t not in gone]
+        part = np.ix_(keep, keep)
+        return Design(self.frame, [t for t in self.terms if t not in gone], self.y, self.n,
+                      self.g[part], self.c[part], self.h[part])
+
 
 def build_design(df: DataFrame, weights: DataFrame, y: str, xs: Sequence[str], durbin: bool,
                  id_col: str = "gnd_id") -> Design:
@@ -138,6 +146,7 @@ class Fit:
     lam: float | None = None
     lam_se: float | None = None
     t_df: int | None = None            # Student t degrees of freedom (least squares)
+    cov: np.ndarray | None = None      # covariance of the coefficients
     extra: dict = field(default_factory=dict)
 
     @property
@@ -170,7 +179,7 @@ def fit_least_squares(design: Design, name: str = "ols") -> Fit:
     dof = n - k
     cov = _inverse(design.g[:k, :k]) * (sse / dof if dof > 0 else float("nan"))
     se = _sqrt_diag(cov)
-    return Fit(name, design.terms, beta, se, n, sse, gaussian_loglik(sse, n), k + 1, t_df=n - k)
+    return Fit(name, design.terms, beta, se, n, sse, gaussian_loglik(sse, n), k + 1, t_df=n - k, cov=cov)
 
 
 def _golden_max(f, lo: float, hi: float, tol: float = 1e-10) -> float:
@@ -213,14 +222,15 @@ def fit_spatial_error(design: Design, logdet: LogDet, trace_ata, name: str = "se
     gram = design.filtered(lam)
     beta, sse = _sse(gram, k)
     sigma2 = sse / n
-    se = _sqrt_diag(sigma2 * _inverse(gram[:k, :k]))
+    cov = sigma2 * _inverse(gram[:k, :k])
+    se = _sqrt_diag(cov)
     d1, d2 = logdet.derivatives(lam)
     tr_a, tr_aa = -d1, -d2
     ll = loglik(lam)
     info = tr_aa + trace_ata(lam) - 2.0 * tr_a * tr_a / n
     lam_se = math.sqrt(1.0 / info) if info > 0 else float("nan")
     return Fit(name, design.terms, beta, se, n, sse, ll if math.isfinite(ll) else float("nan"), k + 2,
-               lam=lam, lam_se=lam_se,
+               lam=lam, lam_se=lam_se, cov=cov,
                extra={"tr_a": tr_a, "tr_aa": tr_aa})
 
 
@@ -301,10 +311,32 @@ def breusch_pagan(fit: Fit, design: Design) -> tuple[float, int, float]:
     return float(stat), df, float(chi2_upper(stat, df))
 
 
+def residuals(fit: Fit, design: Design) -> DataFrame:
+    """Residual of each row: ``B (y - Z beta)`` with ``B = I - lambda W``, lambda 0 for least squares."""
+    lam = fit.lam or 0.0
+    out = F.col(design.y) - F.lit(lam) * F.col(f"w_{design.y}")
+    for t, b in zip(fit.terms, fit.beta):
+        out = out - F.lit(float(b)) * (F.col(t) - F.lit(lam) * F.col(f"w_{t}"))
+    return design.frame.select(F.lit(fit.name).alias("model"), out.alias("residual"))
+
+
 # ---------------------------------------------------------------------------------------
 # Prediction
 # ---------------------------------------------------------------------------------------
 
+def trend_variance(fit: Fit, values: Sequence[Column]) -> Column:
+    """``r V r'`` for the row ``r`` of ``values``, one for each term, and the covariance V."""
+    scales, axes = np.linalg.eigh(fit.cov)
+    total = F.lit(0.0)
+    for scale, axis in zip(scales, axes.T):
+        along = F.lit(0.0)
+        for value, a in zip(values, axis):
+            along = along + F.lit(float(a)) * value
+        total = total + F.lit(max(float(scale), 0.0)) * along * along
+    return total
+
+
+
 PREDICTION_SCHEMA = "gnd_id bigint, fit double, trend double, signal double"
 
 
@@ -322,19 +354,31 @@ def predict_in_sample(fit: Fit, design: Design, id_col: str = "gnd_id") -> DataF
                     signal.alias("signal"))
 
 
+def in_sample_variance(fit: Fit, design: Design, id_col: str = "gnd_id") -> DataFrame:
+    """Variances of the trend and of the error that its neighbours leave open, per region."""
+    lam = F.lit(fit.lam or 0.0)
+    filtered = [F.col(t) - lam * F.col(f"w_{t}") for t in fit.terms]
+    return design.frame.select(F.col(id_col).alias("gnd_id"), trend_variance(fit, filtered).alias("trend_variance"),
+                               F.lit(float(fit.sigma2)).alias("error_variance"))
+
+
 def predict_out_of_sample(fit: Fit, frame: DataFrame, weights: DataFrame, xs: Sequence[str],
-                          durbin: bool, id_col: str = "gnd_id") -> DataFrame:
-    """``trend = [1, X, WX] beta`` with lags over ``weights``; ``signal = 0``."""
+                          durbin: bool, id_col: str = "gnd_id", variance: bool = False) -> DataFrame:
+    """``trend = [1, X, WX] beta`` with lags over ``weights``; ``signal = 0``.
+
+    With ``variance``, the column ``trend_variance`` follows.
+    """
     xs = list(xs)
     base = frame.select(id_col, *xs)
     if durbin:
         base = spatial_lag(base, weights, xs, id_col, prefix="lag_")
+    values = [F.lit(1.0) if t == INTERCEPT else F.col(t) for t in fit.terms]
     trend = F.lit(0.0)
-    for t, b in zip(fit.terms, fit.beta):
-        col = F.lit(1.0) if t == INTERCEPT else F.col(t)
-        trend = trend + F.lit(float(b)) * col
+    for value, b in zip(values, fit.beta):
+        trend = trend + F.lit(float(b)) * value
+    more = [trend_variance(fit, values).alias("trend_variance")] if variance else []
     return base.select(F.col(id_col).alias("gnd_id"), trend.alias("fit"), trend.alias("trend"),
-                       F.lit(0.0).alias("signal"))
+                       F.lit(0.0).alias("signal"), *more)
 
 
 def stack_predictions(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def _by_column(s: DataFrame, ids: DataFrame, id_col: str, measure, schema: str)
     The recurrence ``T_m+1 = 2 S T_m - T_m-1`` treats every column on its own. Each task
     gets some regions, whose unit vectors are its columns of ``T_0``, and the edge table of
     the region graph, and returns sums alone; no product of matrices is stored.
-    ``measure(product, start, own, degree)`` gets the product with S, the block of ``T_0``,
-    the rows of its regions and the degrees of all.
+    ``measure(product, start, own, degree, regions)`` gets the product with S, the block of
+    ``T_0``, the rows of its regions, the degrees of all, and the ids of its regions.
     """
     own = ids.select(F.col(id_col).alias("region")).distinct()
     blocks = own.count() // COLUMN_BLOCK + 1
@@ -87,7 +87,7 @@ def _by_column(s: DataFrame, ids: DataFrame, id_col: str, measure, schema: str)
 
     def run(regions, links):
         if regions.empty:
-            return measure(None, np.zeros((0, 0)), np.zeros(0, int), np.zeros(0))
+            return measure(None, np.zeros((0, 0)), np.zeros(0, int), np.zeros(0), np.zeros(0, np.int64))
         links = links.sort_values(["i", "j"])
         nodes = np.unique(np.concatenate([regions["region"], links["i"], links["j"]]).astype(np.int64))
         row, column = np.searchsorted(nodes, links["i"]), np.searchsorted(nodes, links["j"])
@@ -100,10 +100,11 @@ def _by_column(s: DataFrame, ids: DataFrame, id_col: str, measure, schema: str)
                 out[rows] = np.add.reduceat(weight * x[column], starts, axis=0)
             return out
 
-        at = np.searchsorted(nodes, np.sort(regions["region"].to_numpy(np.int64)))
+        ids = np.sort(regions["region"].to_numpy(np.int64))
+        at = np.searchsorted(nodes, ids)
         start = np.zeros((len(nodes), len(at)))
         start[at, np.arange(len(at))] = 1.0
-        return measure(product, start, at, np.bincount(row, minlength=len(nodes)).astype(float))
+        return measure(product, start, at, np.bincount(row, minlength=len(nodes)).astype(float), ids)
 
     return own.groupBy("block").cogroup(edges.groupBy("block")).applyInPandas(run, schema)
 
@@ -114,7 +115,7 @@ def chebyshev_traces(s: DataFrame, ids: DataFrame, order: int, id_col: str = "gn
     S is symmetric, so ``tr T_2m = 2 tr(T_m T_m) - n`` and
     ``tr T_2m+1 = 2 tr(T_m T_m+1) - tr S``: half as many steps as traces.
     """
-    def measure(product, start, own, degree):
+    def measure(product, start, own, degree, regions):
         traces = np.zeros(order + 3)
         if len(own):
             before, now = start, product(start)
@@ -180,27 +181,49 @@ def order_for(lam: float, tol: float = SERIES_TOLERANCE) -> int:
     return 2 if r < tol else max(2, math.ceil(math.log(tol) / math.log(r)) + 1)
 
 
+def _inverse_columns(product, start: np.ndarray, lam: float) -> np.ndarray:
+    """The columns of ``(I - lambda S)^-1`` that belong to the unit vectors ``start``.
+
+    The inverse is the Chebyshev series ``g0 I + sum_m g_m T_m(S)`` with ``g_m``
+    proportional to ``r^m``.
+    """
+    r = _r_of(lam)
+    scale = (1.0 + r * r) / (1.0 - r * r)
+    before, now = start, product(start)
+    inverse = scale * start + 2.0 * scale * r * now
+    for m in range(2, order_for(lam) + 1):
+        before, now = now, 2 * product(now) - before
+        inverse = inverse + 2.0 * scale * r ** m * now
+    return inverse
+
+
+def error_variance_factors(s: DataFrame, ids: DataFrame, lam: float, id_col: str = "gnd_id") -> DataFrame:
+    """Diagonal of ``(B'B)^-1`` for ``B = I - lambda W``, for the regions in ``ids``.
+
+    It is the sum of squares of each row of ``B^-1 = D^-1/2 (I - lambda S)^-1 D^1/2``; by the
+    symmetry of S, a row there is a column here. Regions without neighbours have 1. Returns
+    ``id_col`` and ``factor``.
+    """
+    def measure(product, start, own, degree, regions):
+        if not len(own):
+            return pd.DataFrame({id_col: regions, "factor": np.zeros(0)})
+        weight = np.where(degree[own] > 0, degree[:, None] / np.maximum(degree[own], 1), 0)
+        weight[own, np.arange(len(own))] = 1
+        return pd.DataFrame({id_col: regions, "factor": (_inverse_columns(product, start, lam) ** 2 * weight).sum(axis=0)})
+
+    return _by_column(s, ids, id_col, measure, f"{id_col} long, factor double")
+
+
 def trace_ata(s: DataFrame, ids: DataFrame, lam: float, id_col: str = "gnd_id") -> float:
     """``tr(A'A)`` for ``A = W (I - lambda W)^-1``.
 
     ``A = D^-1/2 M D^1/2`` with ``M = S (I - lambda S)^-1``, so
-    ``tr(A'A) = sum_ij M_ij^2 d_i / d_j``. ``(I - lambda S)^-1`` is the Chebyshev series
-    ``g0 I + sum_m g_m T_m(S)`` with ``g_m`` proportional to ``r^m``. Islands contribute
-    nothing.
+    ``tr(A'A) = sum_ij M_ij^2 d_i / d_j``. Islands contribute nothing.
     """
-    def measure(product, start, own, degree):
+    def measure(product, start, own, degree, regions):
         if not len(own):
             return pd.DataFrame({"total": [0.0]})
-        before, now = start, product(start)
-        inverse = now
-        if abs(lam) >= 1e-12:
-            r = _r_of(lam)
-            scale = (1.0 + r * r) / (1.0 - r * r)
-            inverse = (scale - 1.0) * start + 2.0 * scale * r * now
-            for m in range(2, order_for(lam) + 1):
-                before, now = now, 2 * product(now) - before
-                inverse = inverse + 2.0 * scale * r ** m * now
-            inverse = inverse / lam
+        inverse = product(start) if abs(lam) < 1e-12 else (_inverse_columns(product, start, lam) - start) / lam
         linked = degree[own] > 0
         return pd.DataFrame({"total": [(inverse[:, linked] ** 2 * degree[:, None] / degree[own][linked]).sum()]})
 

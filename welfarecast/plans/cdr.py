@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from welfarecast.operators import areal, calls as C, mobility as M, sketches as SK, social as S, towers as TW, usage as U
+from welfarecast.operators import areal, calls as C, migration as MG, mobility as M, sketches as SK, social as S, towers as TW, usage as U
 from welfarecast.session import new_run_dir, table_path
-from welfarecast.sources.sinks import read_csv, write_csv, write_stage
+from welfarecast.sources.csv_files import read_csv, write_csv
+from welfarecast.sources.sinks import write_stage
 from welfarecast.sources.tables import (
     load_tables,
     read_areas,
@@ -69,6 +70,14 @@ def clean_calls_job(spark: SparkSession, cdr_path: str, cells_path: str, start:
     return write_stage(C.clean_calls(cdr, cells, start, end), out_root, "clean_calls", start, end)
 
 
+def clean_calls_by_period_job(spark: SparkSession, cdr_path: str, cells_path: str,
+                              periods: list[tuple[int, int]], out_root: str) -> DataFrame:
+    """Write the clean calls of several periods in one pass, partitioned by ``period_start``."""
+    clean = C.clean_calls_by_period(read_cdr(spark, cdr_path), read_cell_lookup(spark, cells_path), periods)
+    path = write_stage(clean, out_root, "clean_calls", min(s for s, _ in periods), max(e for _, e in periods), ["period_start"])
+    return read_parquet(spark, path, T.StructType([*CLEAN_SCHEMA, T.StructField("period_start", T.IntegerType())]))
+
+
 def rejects_job(spark: SparkSession, cdr_path: str, cells_path: str, start: int, end: int,
                 out_root: str) -> str:
     """Write the raw legs that cleaning discards, with reasons, to a quarantine stage."""
@@ -124,15 +133,11 @@ def monthly_tower_features_job(spark: SparkSession, cdr_path: str, cells_path: s
                                periods: list[tuple[int, int]], out_root: str) -> str:
     """Tower features per period, written as one dataset partitioned by ``period_start``.
 
-    One clean calls stage is written per period. The periods are then processed
-    together: every aggregate keys on (period, subscriber), so the features of all
-    periods come out of one pass instead of one job per period.
+    One pass over the raw records writes a clean calls stage for each period, as a
+    partition. Every later aggregate keys on (period, subscriber), so the features of all
+    periods come out of one job.
     """
-    stage_paths = [(s, clean_calls_job(spark, cdr_path, cells_path, s, e, out_root)) for s, e in periods]
-    calls = None
-    for s, path in stage_paths:
-        part = read_clean_calls(spark, path).withColumn("period_start", F.lit(s).cast("int"))
-        calls = part if calls is None else calls.unionByName(part)
+    calls = clean_calls_by_period_job(spark, cdr_path, cells_path, periods, out_root)
     towers = read_tower_locations(spark, towers_path)
     keys = ("period_start", "subscriber_id")
     feats = TW.subscriber_features(calls, towers, keys)
@@ -308,10 +313,6 @@ def region_overlay_coverage_table(spark: SparkSession, root: str) -> DataFrame:
     return areal.overlay_coverage(overlay_weights_table(spark, root))
 
 
-def region_features_from(spark: SparkSession, root: str, towers: DataFrame) -> DataFrame:
-    return areal.areal_interpolate(towers, overlay_weights_table(spark, root))
-
-
 def region_features_table(spark: SparkSession, root: str) -> DataFrame:
     """Tower features carried to regions, written as a headed CSV and read back."""
     run = new_run_dir(spark, "regions")
@@ -337,6 +338,17 @@ def monthly_tower_features_table(spark: SparkSession, root: str) -> DataFrame:
                         *TW.FEATURE_COLUMNS)
 
 
+def home_tower_moves_table(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of home towers from January to February 2013."""
+    calls = clean_calls_by_period_job(spark, table_path(root, "cdr_calls"), table_path(root, "cell_lookup"),
+                                      MONTHS, new_run_dir(spark, "moves"))
+    return MG.home_tower_moves(calls, MONTHS[0][0], MONTHS[1][0])
+
+
+def home_tower_ties_table(spark: SparkSession, root: str) -> DataFrame:
+    return MG.home_tower_ties(clean_calls_table(spark, root))
+
+
 def approx_contact_count_table(spark: SparkSession, root: str) -> DataFrame:
     return SK.approx_contact_count(_clean(spark, root))
 

@@ -259,9 +259,11 @@ CDR_TO_TOWER_FEATURES_SQL = TOWER_FEATURES_SQL
 
 CDR_TO_REGION_FEATURES_SQL = REGION_FEATURES_SQL
 
-MONTHLY_TOWER_FEATURES_SQL = f"""WITH {_ctes("jan", 20130101, 20130201)},
+_BY_MONTH = f"""{_ctes("jan", 20130101, 20130201)},
 {_ctes("feb", 20130201, 20130301).replace("cells AS (SELECT DISTINCT cellid, tower_id FROM cell_lookup),", "", 1)
-                                  .replace("loc AS (SELECT DISTINCT location_id, latitude, longitude FROM tower_locations),", "", 1)}
+                                  .replace("loc AS (SELECT DISTINCT location_id, latitude, longitude FROM tower_locations),", "", 1)}"""
+
+MONTHLY_TOWER_FEATURES_SQL = f"""WITH {_BY_MONTH}
 SELECT 20130101 AS period_start, * FROM tower_features_jan
 UNION ALL
 SELECT 20130201 AS period_start, * FROM tower_features_feb"""
@@ -295,3 +297,16 @@ TOWER_FEATURES_WEIGHTED_SQL = f"""WITH {_P}
 SELECT home_tower_id, count(*) AS subscriber_count, CAST(sum(call_count) AS BIGINT) AS call_total,
        {", ".join(f"sum(CAST({c} AS DOUBLE) * call_count) / sum(call_count) AS {c}" for c in _FEATURE_NAMES.replace(" ", "").split(","))}
 FROM subscriber_features_p WHERE home_tower_id IS NOT NULL GROUP BY home_tower_id"""
+
+HOME_TOWER_TIES_SQL = f"""WITH {_P}
+SELECT a.home_tower_id AS tower_id, b.home_tower_id AS other_tower_id, count(*) AS call_count,
+       count(DISTINCT (k.subscriber_id, k.other_id)) AS contact_pairs
+FROM clean_p k JOIN home_p a ON k.subscriber_id = a.subscriber_id JOIN home_p b ON k.other_id = b.subscriber_id
+GROUP BY 1, 2"""
+
+HOME_TOWER_MOVES_SQL = f"""WITH {_BY_MONTH},
+moves AS (
+  SELECT j.home_tower_id AS from_tower_id, f.home_tower_id AS to_tower_id, count(*) AS subscriber_count
+  FROM home_jan j JOIN home_feb f ON j.subscriber_id = f.subscriber_id GROUP BY 1, 2)
+SELECT *, subscriber_count / (SELECT sum(subscriber_count) FROM moves o WHERE o.from_tower_id = m.from_tower_id) AS share
+FROM moves m"""

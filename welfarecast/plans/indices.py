@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from welfarecast.operators import areal, census as CS, prepare as PR, towers as TW
+from welfarecast.operators import areal, calls as C, census as CS, prepare as PR, ranks, towers as TW
 from welfarecast.operators.pca import PcaModel, fit_pca
 from welfarecast.plans import cdr
-from welfarecast.session import new_run_dir, table_path
-from welfarecast.sources.sinks import write_csv
-from welfarecast.sources.tables import SATELLITE_COLUMNS, load_tables, read_parquet
+from welfarecast.session import new_run_dir
+from welfarecast.sources.csv_files import read_csv, write_csv
+from welfarecast.sources.sinks import write_stage
+from welfarecast.sources.tables import SATELLITE_COLUMNS, load_csv_tables, load_tables, read_cdr, read_parquet
 
 PCA_SOURCES = ("census", "mobile", "satellite", "joint")
 
@@ -30,14 +31,19 @@ def materialize(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 
 
 class RegionInputs:
-    """Lazily built region-level tables of one run, each materialised once."""
+    """Lazily built region-level tables of one run, each materialised once.
 
-    def __init__(self, spark: SparkSession, root: str, run_dir: str | None = None):
+    The raw tables come from ``<name>.parquet`` below ``root``, or from ``tables``.
+    """
+
+    TABLES = ("cdr_calls", "cell_lookup", "tower_locations", "gnd_intersections", "gnd_areas", "census_counts", "satellite_covariates")
+
+    def __init__(self, spark: SparkSession, root: str | None, run_dir: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root
         self.run = run_dir or new_run_dir(spark, "regions")
         self._cache: dict[str, object] = {}
-        self.tables = load_tables(spark, root, "census_counts", "satellite_covariates", "gnd_polygons")
+        self.tables = load_tables(spark, root, *self.TABLES) if tables is None else tables
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -52,17 +58,18 @@ class RegionInputs:
         tower and region tables are written for the passes that follow.
         """
         def build():
-            spark, root, run = self.spark, self.root, self.run
-            clean = cdr.clean_calls_job(spark, table_path(root, "cdr_calls"), table_path(root, "cell_lookup"),
-                                        cdr.PERIOD_START, cdr.PERIOD_END, run)
-            feats = TW.subscriber_features(cdr.read_clean_calls(spark, clean),
-                                           load_tables(spark, root, "tower_locations")["tower_locations"])
-            towers = materialize(TW.tower_means(feats), run, "tower_features")
-            t = load_tables(spark, root, "gnd_intersections", "gnd_areas")
+            t, period = self.tables, (cdr.PERIOD_START, cdr.PERIOD_END)
+            clean = write_stage(C.clean_calls(t["cdr_calls"], t["cell_lookup"], *period), self.run, "clean_calls", *period)
+            feats = TW.subscriber_features(cdr.read_clean_calls(self.spark, clean), t["tower_locations"])
+            towers = self.tower_hand_off(TW.tower_means(feats))
             weights = areal.overlay_weights(t["gnd_intersections"], t["gnd_areas"])
-            return materialize(areal.areal_interpolate(towers, weights), run, "region_features")
+            return materialize(areal.areal_interpolate(towers, weights, value_key="tower_id"), self.run, "region_features")
         return self._memo("region_features", build)
 
+    def tower_hand_off(self, towers: DataFrame) -> DataFrame:
+        """Tower features as the region stage takes them over, with ``tower_id``."""
+        return materialize(towers.withColumnRenamed("home_tower_id", "tower_id"), self.run, "tower_features")
+
     def satellite(self) -> DataFrame:
         return self.tables["satellite_covariates"]
 
@@ -113,8 +120,24 @@ class RegionInputs:
     def log_inputs(self) -> DataFrame:
         return PR.log_transform(self.model_inputs())
 
-    def split(self) -> DataFrame:
-        return self._memo("split", lambda: materialize(PR.stratified_split(self.log_inputs()), self.run, "split"))
+    def split(self, seed: int = PR.SPLIT_SEED) -> DataFrame:
+        return self._memo(("split", seed), lambda: materialize(PR.stratified_split(self.log_inputs(), seed=seed), self.run, f"split_{seed}"))
+
+
+class DeliveredInputs(RegionInputs):
+    """The same from lookups and region tables delivered as headed CSV; the tower features
+    are handed over as CSV too, with upper-case names."""
+
+    def __init__(self, spark: SparkSession, cdr_path: str, folder: str, run_dir: str | None = None):
+        tables = load_csv_tables(spark, folder)
+        super().__init__(spark, None, run_dir, {"cdr_calls": read_cdr(spark, cdr_path), **tables})
+        for name in ("census_counts", "satellite_covariates"):
+            self.tables[name] = materialize(tables[name], self.run, name)
+
+    def tower_hand_off(self, towers: DataFrame) -> DataFrame:
+        path = write_csv(towers.toDF(*[c.upper() for c in towers.columns]), f"{self.run}/tower_features")
+        schema = T.StructType([T.StructField("tower_id", T.StringType()), *[T.StructField(c, T.DoubleType()) for c in TW.FEATURE_COLUMNS]])
+        return read_csv(self.spark, path, schema, {"home_tower_id": "tower_id"})
 
 
 # ---------------------------------------------------------------------------------------
@@ -161,12 +184,42 @@ def pca_indices_table(spark: SparkSession, root: str) -> DataFrame:
     paths = pca_indices_job(inputs)
     out = None
     for s, path in paths.items():
-        part = spark.read.option("header", True).schema(INDEX_SCHEMA).csv(path).select(
-            F.lit(s).alias("source"), "gnd_id", "pc_1")
+        part = read_csv(spark, path, INDEX_SCHEMA).select(F.lit(s).alias("source"), "gnd_id", "pc_1")
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def index_agreement(indices: DataFrame) -> DataFrame:
+    """Pearson and Spearman correlation of each pair of indices over the regions of both.
+
+    ``indices`` has source, gnd_id and pc_1. Pairs are named in the order of the sources.
+    Both correlations are NULL for fewer than two regions or a constant index.
+    """
+    place = F.array_position(F.array(*[F.lit(s) for s in PCA_SOURCES]), F.col("source"))
+    known = indices.where(F.col("pc_1").isNotNull()).select("gnd_id", place.alias("place"), "source", "pc_1")
+    a, b = known.toDF("gnd_id", "place_a", "source_a", "x"), known.toDF("gnd_id", "place_b", "source_b", "y")
+    pair = ["source_a", "source_b"]
+    both = a.join(b, "gnd_id").where("place_a < place_b").select(*pair, "x", "y").checkpoint(eager=True)
+    for value in ("x", "y"):
+        ranks_of = ranks.value_positions(both, value, pair).select(*pair, value, F.col("mean_rank").alias(f"rank_{value}"))
+        both = both.join(ranks_of, [*pair, value])
+
+    def correlation(x: str, y: str):
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        both_vary = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), both_vary)))
+
+    found = both.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), correlation("x", "y").alias("pearson"),
+                                    correlation("rank_x", "rank_y").alias("spearman"))
+    names = [(s, t) for i, s in enumerate(PCA_SOURCES) for t in PCA_SOURCES[i + 1:]]
+    return (indices.sparkSession.createDataFrame(names, "source_a string, source_b string").join(found, pair, "left")
+            .select(*pair, F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman"))
+
+
+def index_agreement_table(spark: SparkSession, root: str) -> DataFrame:
+    return index_agreement(pca_indices_table(spark, root))
+
+
 def model_inputs_table(spark: SparkSession, root: str) -> DataFrame:
     return RegionInputs(spark, root).model_inputs()
 

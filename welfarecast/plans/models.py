@@ -8,21 +8,28 @@ region tables of :mod:`welfarecast.plans.indices`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from welfarecast.functions.expressions import all_not_null
-from welfarecast.operators import geometry as G, prepare as PR, regression as R, weights as WT
+from welfarecast.operators import geometry as G, prepare as PR, ranks, regression as R, weights as WT
 from welfarecast.plans.indices import RegionInputs, materialize
-from welfarecast.sources.sinks import write_csv
+from welfarecast.sources.csv_files import read_csv, write_csv
 
 # The compact design used for model comparison: the census index against one usage,
 # one mobility, one light, one density and one remoteness predictor.
 DESIGN_PREDICTORS = ["call_count", "radius_of_gyration_log", "nighttime_lights",
                      "population_density_log", "travel_time_major_cities_log"]
 
+# The design predictors that come from call records, and those from satellite data.
+DESIGN_SOURCES = {"mobile": DESIGN_PREDICTORS[:2], "satellite": DESIGN_PREDICTORS[2:]}
+
+# Seeds of the splits over which the final model is scored; the first is that of the job.
+SCORE_SEEDS = (PR.SPLIT_SEED, 2023, 2024, 2025, 2026)
+
 # Values of lambda at which the log-determinant is reported.
 LOGDET_LAMBDAS = [-0.5, 0.5, 0.8, 0.9, 0.95]
 
@@ -70,11 +77,15 @@ class SpatialStudy:
     def trace_ata(self, lam: float) -> float:
         return WT.trace_ata(self.symmetric(), self.ids, lam, self.id_col)
 
-    def error_model(self, durbin: bool, name: str) -> R.Fit:
-        """Fit with a log-determinant that is exact at the lambda found."""
+    def error_model(self, durbin: bool, name: str, without: Sequence[str] = ()) -> R.Fit:
+        """Fit with a log-determinant that is exact at the lambda found.
+
+        ``without`` leaves predictors and their neighbour averages out.
+        """
         order = self.order
+        design = self.design(durbin).without(without)
         while True:
-            fit = R.fit_spatial_error(self.design(durbin), WT.LogDet(self.traces(order)), self.trace_ata, name)
+            fit = R.fit_spatial_error(design, WT.LogDet(self.traces(order)), self.trace_ata, name)
             needed = WT.order_for(fit.lam)
             if needed <= order:
                 return fit
@@ -106,6 +117,22 @@ class SpatialStudy:
                 (("sem", self.sem()), ("slx", self.slx()), ("ols", self.ols()))]
         return self.spark.createDataFrame(rows, "restricted string, statistic double, df bigint, p_value double")
 
+    def contributions(self, sources: dict[str, Sequence[str]]) -> DataFrame:
+        """What the model loses without each source's predictors, as likelihood-ratio tests.
+
+        The smaller models come from parts of the stored cross-products.
+        """
+        full = self.sdem()
+        fits = {name: self.error_model(True, name, left_out) for name, left_out in sources.items()}
+        return self.spark.createDataFrame([(name, fit.log_likelihood, *R.lr_test(full, fit)) for name, fit in fits.items()],
+                                          "left_out string, log_likelihood double, statistic double, df bigint, p_value double")
+
+    def residual_quartiles(self) -> DataFrame:
+        """Minimum, quartiles and maximum of each model's residuals."""
+        parts = [R.residuals(f, self.design(f.name in ("slx", "sdem"))) for f in self.fits()]
+        return ranks.quantiles(reduce(DataFrame.unionByName, parts), "residual", ["model"],
+                               {"minimum": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1})
+
     def breusch_pagan(self) -> DataFrame:
         row = R.breusch_pagan(self.sdem(), self.design(True))
         return self.spark.createDataFrame([row], "statistic double, df bigint, p_value double")
@@ -121,13 +148,37 @@ class SpatialStudy:
     def predict_in_sample(self) -> DataFrame:
         return R.predict_in_sample(self.sdem(), self.design(True), self.id_col)
 
+    def context(self, targets: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Predictors of the targets and this sample, and the weights over all of them."""
+        ctx = self.frame.select(self.id_col, *self.xs).unionByName(targets.select(self.id_col, *self.xs))
+        return ctx, WT.row_standardize(edges, ctx.select(self.id_col), self.id_col)
+
     def predict_out_of_sample(self, targets: DataFrame, edges: DataFrame) -> DataFrame:
         """Trend-only predictions for ``targets``, lagged over the targets plus this sample."""
-        ctx = self.frame.select(self.id_col, *self.xs).unionByName(targets.select(self.id_col, *self.xs))
-        w = WT.row_standardize(edges, ctx.select(self.id_col), self.id_col)
-        preds = R.predict_out_of_sample(self.sdem(), ctx, w, self.xs, True, self.id_col)
+        preds = R.predict_out_of_sample(self.sdem(), *self.context(targets, edges), self.xs, True, self.id_col)
         return preds.join(targets.select(F.col(self.id_col).alias("gnd_id")), "gnd_id", "left_semi")
 
+    def prediction_intervals(self, targets: DataFrame, edges: DataFrame, width: float = 1.96) -> DataFrame:
+        """Predictions of this sample and of ``targets`` with their variance and an interval.
+
+        The error of an observed region is what its neighbours' errors leave open; that of
+        any other one includes the errors which it shares with its neighbours.
+        """
+        fit, design = self.sdem(), self.design(True)
+        observed = R.predict_in_sample(fit, design, self.id_col).join(R.in_sample_variance(fit, design, self.id_col), "gnd_id")
+        ctx, w = self.context(targets, edges)
+        w = w.checkpoint(eager=True)
+        ids = targets.select(F.col(self.id_col).alias("gnd_id"))
+        factors = WT.error_variance_factors(WT.symmetric_weights(w).checkpoint(eager=True), ids, fit.lam)
+        other = (R.predict_out_of_sample(fit, ctx, w, self.xs, True, self.id_col, variance=True).join(factors, "gnd_id")
+                 .withColumn("error_variance", F.lit(float(fit.sigma2)) * F.greatest("factor", F.lit(1.0))))
+        columns = ["gnd_id", "fit", "trend_variance", "error_variance"]
+        rows = (observed.select(F.lit(True).alias("observed"), *columns).unionByName(other.select(F.lit(False).alias("observed"), *columns))
+                .withColumn("prediction_variance", F.col("trend_variance") + F.col("error_variance")))
+        margin = F.lit(width) * F.sqrt("prediction_variance")
+        return rows.select("gnd_id", "observed", "fit", "trend_variance", "error_variance", "prediction_variance",
+                           (F.col("fit") - margin).alias("lower"), (F.col("fit") + margin).alias("upper"))
+
     def report(self) -> DataFrame:
         """Coefficients, fit statistics and specification tests of the four models, long form."""
         spark = self.spark
@@ -156,6 +207,8 @@ class SpatialStudy:
 class RegionModels(RegionInputs):
     """Region inputs plus polygons, contiguity and the compact regression design."""
 
+    TABLES = (*RegionInputs.TABLES, "gnd_polygons")
+
     def vertices(self) -> DataFrame:
         return self._memo("vertices", lambda: materialize(G.region_vertices(self.tables["gnd_polygons"]),
                                                            self.run, "region_vertices"))
@@ -164,9 +217,6 @@ class RegionModels(RegionInputs):
         return self._memo("edges", lambda: materialize(G.contiguity_edges(self.vertices()), self.run,
                                                         "contiguity_edges"))
 
-    def edges_by_gnd(self) -> DataFrame:
-        return self.edges()
-
     def with_shape(self) -> DataFrame:
         return self.tables["gnd_polygons"].where(F.col("geometry").isNotNull()).select(F.col("code_7").alias("gnd_id"))
 
@@ -177,6 +227,11 @@ class RegionModels(RegionInputs):
             return materialize(rows, self.run, "regression_design")
         return self._memo("design", build)
 
+    def unobserved(self) -> DataFrame:
+        """Regions with a boundary and all design predictors, but without a census index."""
+        return (self.log_inputs().where(all_not_null(DESIGN_PREDICTORS) & F.col("pc_1").isNull())
+                .join(self.with_shape(), "gnd_id", "left_semi").select("gnd_id", *DESIGN_PREDICTORS))
+
     def study(self) -> SpatialStudy:
         return self._memo("study", lambda: SpatialStudy(self.design_frame(), self.edges(), "pc_1", DESIGN_PREDICTORS))
 
@@ -186,8 +241,7 @@ def _models(spark: SparkSession, root: str) -> RegionModels:
 
 
 def region_vertices_table(spark: SparkSession, root: str) -> DataFrame:
-    polygons = RegionInputs(spark, root).tables["gnd_polygons"]
-    return G.region_vertices(polygons)
+    return G.region_vertices(_models(spark, root).tables["gnd_polygons"])
 
 
 def contiguity_edges_table(spark: SparkSession, root: str) -> DataFrame:
@@ -263,10 +317,20 @@ def predict_in_sample_table(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_unobserved_regions_table(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    logs = m.log_inputs()
-    targets = (logs.where(all_not_null(DESIGN_PREDICTORS) & F.col("pc_1").isNull())
-               .join(m.with_shape(), "gnd_id", "left_semi").select("gnd_id", *DESIGN_PREDICTORS))
-    return m.study().predict_out_of_sample(targets, m.edges())
+    return m.study().predict_out_of_sample(m.unobserved(), m.edges())
+
+
+def region_prediction_intervals_table(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return m.study().prediction_intervals(m.unobserved(), m.edges())
+
+
+def residual_quartiles_table(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).study().residual_quartiles()
+
+
+def source_contributions_table(spark: SparkSession, root: str) -> DataFrame:
+    return _models(spark, root).study().contributions(DESIGN_SOURCES)
 
 
 # ---------------------------------------------------------------------------------------
@@ -281,13 +345,13 @@ PREDICTION_CSV_SCHEMA = T.StructType([
 class FinalModel:
     """SDEM on the prepared training split, predictions for all complete regions."""
 
-    def __init__(self, models: RegionModels):
+    def __init__(self, models: RegionModels, seed: int = PR.SPLIT_SEED):
         self.m = models
         inputs = models.log_inputs()
-        self.prepared = PR.prepare_model_frame(inputs, models.split())
+        self.prepared = PR.prepare_model_frame(inputs, models.split(seed))
         cols = [*self.prepared.kept, PR.TARGET]
         frame = PR.complete_cases(self.prepared.frame, cols)
-        self.complete = materialize(frame, models.run, "complete_model_frame")
+        self.complete = materialize(frame, models.run, f"complete_model_frame_{seed}")
         train = self.complete.where(F.col("split") == "train").select("gnd_id", *cols)
         self.study = SpatialStudy(train, models.edges(), PR.TARGET, self.prepared.kept)
 
@@ -300,8 +364,8 @@ class FinalModel:
         return R.attach_predictions(self.m.tables["gnd_polygons"], R.stack_predictions(in_sample, out_sample))
 
     def write(self) -> str:
-        """Fit the comparison models and tests as well, then write the predictions CSV."""
-        self.study.report().collect()
+        """Write the predictions, and next to them the report on all models, as headed CSV."""
+        write_csv(self.study.report().repartition(1), f"{self.m.run}/model_comparison")
         return write_csv(self.predictions().repartition(1), f"{self.m.run}/predictions")
 
     def scores(self, predictions: DataFrame) -> DataFrame:
@@ -315,7 +379,7 @@ class FinalModel:
 def predict_regions_table(spark: SparkSession, root: str) -> DataFrame:
     final = FinalModel(_models(spark, root))
     path = final.write()
-    return spark.read.option("header", True).schema(PREDICTION_CSV_SCHEMA).csv(path)
+    return read_csv(spark, path, PREDICTION_CSV_SCHEMA)
 
 
 def holdout_scores_table(spark: SparkSession, root: str) -> DataFrame:
@@ -323,6 +387,27 @@ def holdout_scores_table(spark: SparkSession, root: str) -> DataFrame:
     return final.scores(final.predictions())
 
 
+def cross_validated_scores(models: RegionModels, seeds: Sequence[int] = SCORE_SEEDS) -> DataFrame:
+    """Scores of the final model for each seed's split, then their mean and spread.
+
+    The inputs are built once; filters, scaling and fit follow anew from each split.
+    """
+    parts = []
+    for seed in seeds:
+        final = FinalModel(models, seed)
+        scores = final.scores(final.predictions()).select(F.lit(str(seed)).alias("seed"), "split", "n", "rmse", "mean_error")
+        parts.append(materialize(scores, models.run, f"scores_{seed}"))
+    each = reduce(DataFrame.unionByName, parts)
+    overall = each.groupBy("split").agg(F.sum("n").alias("n"), F.avg("rmse").alias("rmse"), F.avg("mean_error").alias("mean_error"),
+                                        F.stddev_samp("rmse").alias("rmse_sd"))
+    return (each.withColumn("rmse_sd", F.lit(None).cast("double"))
+            .unionByName(overall.select(F.lit("all").alias("seed"), "split", "n", "rmse", "mean_error", "rmse_sd")))
+
+
+def cross_validated_scores_table(spark: SparkSession, root: str) -> DataFrame:
+    return cross_validated_scores(_models(spark, root))
+
+
 def small_area_estimates_table(spark: SparkSession, root: str) -> DataFrame:
     """The whole chain, raw call legs to one welfare prediction per region."""
     return predict_regions_table(spark, root)

@@ -1,8 +1,8 @@
-"""Writers for stage outputs: Parquet stages, headed CSV hand-offs and quarantine tables."""
+"""Writers for stage outputs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def stage_name(stage: str, start: int, end: int) -> str:
@@ -23,15 +23,3 @@ def write_stage(df: DataFrame, root: str, stage: str, start: int, end: int,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a headed CSV folder (one part file per partition). Blanks around values stay."""
-    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return path
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a headed CSV written by :func:`write_csv` with its known schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)

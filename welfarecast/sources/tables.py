@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from welfarecast.session import table_path
+from welfarecast.sources.csv_files import read_counts, read_csv, read_lookup
 
 # Raw call legs as the operator delivers them (upper-case names, time as digits).
 CDR_SCHEMA = T.StructType([
@@ -108,25 +108,22 @@ def read_census(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
-def read_lookup(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a headed CSV lookup and keep ``columns`` (source name -> output name).
+def load_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the lookups and region tables delivered as headed CSV below ``folder``.
 
-    Values stay strings unless the output name ends in ``:double``; malformed numbers
-    become NULL rather than failing the job.
+    Each lies in ``<name>.csv``. The cell lookup names its towers ``1k_cell``.
     """
-    raw = spark.read.option("header", True).csv(path)
-    out = []
-    for source, target in columns.items():
-        name, _, kind = target.partition(":")
-        col = F.col(f"`{source}`")
-        out.append((F.expr(f"try_cast(`{source}` as {kind})") if kind else col).alias(name))
-    return raw.select(*out)
-
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV with inferred types, where ``NA`` marks a missing value."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("nullValue", "NA").csv(path))
+    def path(name: str) -> str:
+        return f"{folder.rstrip('/')}/{name}.csv"
+
+    return {
+        "cell_lookup": read_lookup(spark, path("cell_lookup"), CELL_LOOKUP_SCHEMA, {"1k_cell": "tower_id"}),
+        "tower_locations": read_lookup(spark, path("tower_locations"), TOWER_LOCATION_SCHEMA),
+        "gnd_intersections": read_csv(spark, path("gnd_intersections"), INTERSECTION_SCHEMA),
+        "gnd_areas": read_csv(spark, path("gnd_areas"), AREA_SCHEMA),
+        "satellite_covariates": read_csv(spark, path("satellite_covariates"), SATELLITE_SCHEMA),
+        "census_counts": read_counts(spark, path("census_counts"), T.LongType()),
+    }
 
 
 def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -142,29 +139,3 @@ def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
         "gnd_polygons": read_polygons,
     }
     return {n: readers.get(n, read_parquet)(spark, table_path(root, n)) for n in names}
-
-
-def normalize_names(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
-    """Lower-case every column name, then apply ``renames`` (old lower-case name -> new)."""
-    lowered = df.toDF(*[c.lower() for c in df.columns])
-    return lowered.withColumnsRenamed(renames) if renames else lowered
-
-
-def read_regions(spark: SparkSession, path: str, id_col: str = "code_7", wkt_col: str = "geometry") -> DataFrame:
-    """Region polygons keyed by id, with their rings as arrays of (x, y) points.
-
-    Reads a Parquet table (or a headed CSV when the path ends in ``.csv``) holding WKT
-    POLYGON or MULTIPOLYGON text. ``rings`` lists every ring of every part in text
-    order; NULL geometries give a NULL ``rings``.
-    """
-    raw = (spark.read.option("header", True).csv(path) if path.endswith(".csv")
-           else spark.read.parquet(path))
-    text = F.regexp_replace(F.upper(F.col(wkt_col)), r"\s*([(),])\s*", "$1")
-    ring_texts = F.regexp_extract_all(text, F.lit(r"\(([^()]+)\)"), 1)
-    point = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-    rings = F.transform(ring_texts, lambda ring: F.transform(
-        F.split(F.trim(ring), ","),
-        lambda xy: F.struct(F.split(F.trim(xy), " +").getItem(0).try_cast("double").alias("x"),
-                            F.split(F.trim(xy), " +").getItem(1).try_cast("double").alias("y"))))
-    return raw.select(F.col(id_col).cast("long").alias(id_col),
-                      F.when(F.col(wkt_col).isNotNull(), rings).cast(T.ArrayType(T.ArrayType(point))).alias("rings"))
