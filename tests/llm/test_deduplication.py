@@ -3,10 +3,11 @@
 import re
 from itertools import combinations, product
 
+import numpy as np
 import pyarrow as pa
 from llm_text import prose
 
-from welfarecast.llm.near_duplicates import _entries, _pairs, _similar, near_duplicates
+from welfarecast.llm.near_duplicates import _entries, _forest, _pairs, _similar, near_duplicates
 from welfarecast.llm.substrings import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +83,25 @@ def test_rest_of_long_lists_allows_for_unlucky_sketches():
     assert _similar(0.8)(block).to_pylist() == [{"a": 1, "b": 2}]
 
 
+def test_a_forest_connects_what_all_pairs_connect():
+    """Far fewer pairs than there are in a block of like documents, but the same components."""
+    found = np.zeros((90, 70), bool)
+    found[:60, :50] = True
+    found[[60, 61, 62, 62], [50, 50, 51, 52]] = True
+    pairs = list(_forest(found))
+    assert len(pairs) == len(set(pairs)) == 60 + 50 - 1 + 2 + 2 and all(found[a, b] for a, b in pairs)
+
+
+def test_a_large_group_of_near_copies(spark):
+    """Hundreds of copies with a few changed words each, and others around half of the text."""
+    base = prose(1, 200)
+    texts = [" ".join(base[:i] + [f"x{i}"] + base[i + 1:]) for i in range(0, 200)]
+    texts += [" ".join(base[:120] + prose(i, 30)) for i in range(2, 150)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()}
+    assert found == {i: 0 if i < 200 else i for i in range(len(texts))}
+
+
 def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     assert near_duplicates(none).count() == 0

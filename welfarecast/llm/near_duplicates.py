@@ -12,12 +12,13 @@ all their shingles. Documents that reach each other over links form a component.
    share rarely gives them equal runs, which keeps the lists short.
 3. Lists of up to ``SHORT`` documents give all their pairs. In longer lists every document
    is paired with the one of the smallest id and with the one of the fewest shingles.
-4. The similarity estimated on the sketch of the union drops most pairs; the full sets
-   confirm the others.
+4. The similarity estimated on the sketch of the union drops most pairs. Those that are left
+   form groups, in which the full sets are compared (:mod:`welfarecast.llm.linking`).
 5. A longer list can then still hold documents outside its largest component. Their
-   sketches are compared with those of the whole list, in blocks, and the similar pairs
-   confirmed in the same way. Of the links between components that only a long list can
-   show, the estimate misses about one in 50,000 at a similarity of 0.8.
+   sketches are compared with those of the whole list, in blocks. Each block names as many
+   similar pairs as connect its documents, and the groups so formed are compared in the same
+   way. Of the links between components that only a long list can show, the estimate misses
+   about one in 50,000 at a similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welfarecast.llm.common import small, stored, table
+from welfarecast.llm.common import stored, table
 from welfarecast.llm.components import connected_components
-from welfarecast.llm.text import Words, mix, slices, window_hashes
+from welfarecast.llm.linking import linked_components
+from welfarecast.llm.text import mix, shingle_sets, slices
 
 SKETCH = 56
 RUN = 4
@@ -45,25 +47,14 @@ BLOCK = 2048
 _HIGHEST = np.uint64(1 << 63)
 
 
-def _sets(texts: pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of every text."""
-    words = Words(texts, lower=True)
-    hashes = words.hashes()
-    shingles = window_hashes(hashes, size)
-    for start, end in zip(words.first, words.first[1:], strict=False):
-        count = end - start
-        if 0 < count < size:
-            yield window_hashes(hashes[start:end], int(count))
-        else:
-            yield np.unique(shingles[start: max(start, end - size + 1)])
-
-
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 counts, digests, sketches = [], [], []
-                for found in _sets(part["text"], size):
+                sets, first = shingle_sets(part["text"], size)
+                for start, end in zip(first, first[1:], strict=False):
+                    found = sets[start:end]
                     counts.append(len(found))
                     digests.append(b"".join(int(x.sum()).to_bytes(8, "little") for x in (mix(found), mix(~found))))
                     # With the highest bit turned over, signed numbers sort as the unsigned ones did.
@@ -73,31 +64,24 @@ def _sketches(size: int):
     return run
 
 
-def _full_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.record_batch([part["doc_id"].combine_chunks(), pa.array([x.tobytes() for x in _sets(part["text"], size)], pa.binary())],
-                                      ["doc_id", "shingles"])
-    return run
-
-
-def _confirm(similarity: int):
-    """Keep the pairs of which the full sets reach the similarity, in hundredths."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                shared = len(a) + len(b) - len(np.unique(np.concatenate((a, b))))
-                keep.append(100 * shared >= similarity * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _forest(found: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of a row and a column that connect all that the true entries connect."""
+    rows, columns = found.any(axis=1), found.any(axis=0)
+    while rows.any():
+        reached = [(int(rows.argmax()), True)]
+        rows[reached[0][0]] = False
+        while reached:
+            at, is_row = reached.pop()
+            rest = columns if is_row else rows
+            new = np.flatnonzero((found[at] if is_row else found[:, at]) & rest)
+            rest[new] = False
+            reached.extend((int(i), not is_row) for i in new)
+            yield from ((at, int(i)) if is_row else (int(i), at) for i in new)
 
 
 def _similar(similarity: float):
-    """Pairs of a searching and another document, of different components, of which the
-    sketches share about as many values as sets of their sizes and that similarity do."""
+    """Connect searching and other documents of different components if their sketches share
+    about as many values as sets of their sizes and that similarity do."""
     def run(block: pa.Table) -> pa.Table:
         ids, component = block["doc_id"].to_numpy(), block["component_id"].to_numpy()
         sizes = pc.list_value_length(block["sketch"]).to_numpy()
@@ -124,14 +108,14 @@ def _similar(similarity: float):
         part = similarity / (1 + similarity) * (1 + smaller / larger)
         found = (shared >= (part - SLACK) * np.minimum(larger, SKETCH)) & (smaller >= similarity * larger - 1e-9)
         found &= component[left][:, None] != component[right][None]
-        a, b = np.nonzero(found)
+        a, b = np.array(list(_forest(found)), int).reshape(-1, 2).T
         a, b = ids[left[a]], ids[right[b]]
         return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
     return run
 
 
 def _rest(entries: DataFrame, sketches: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
-    """Similar pairs of the long lists that lie in different components."""
+    """Pairs that connect similar documents of the long lists which lie in different components."""
     placed = entries.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     largest = (placed.groupBy("key", "component_id").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("components"), F.sum("n").alias("all"))
@@ -172,15 +156,6 @@ def _pairs(entries: DataFrame) -> DataFrame:
     return short.union(stars).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs of which the full shingle sets are similar enough."""
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
-    sets = stored(documents.join(small(named), "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every document.
 
@@ -202,11 +177,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     likely = (_pairs(entries).join(sketches.alias("l"), F.col("a") == F.col("l.doc_id")).join(sketches.alias("r"), F.col("b") == F.col("r.doc_id"))
               .where(100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles"))
               .where(estimate >= similarity - SLACK).select("a", "b"))
-    components = connected_components(_confirmed(documents, stored(likely, "pairs"), shingle_words, percent))
+    sizes = members.select("doc_id", "n_shingles")
+    components = linked_components(documents, sizes, stored(likely, "pairs"), shingle_words, percent)
     rest = stored(_rest(entries, sketches, components.withColumnRenamed("id", "doc_id"), similarity), "rest")
     if not rest.isEmpty():
-        more = _confirmed(documents, rest, shingle_words, percent)
-        components = connected_components(more.union(components.select("id", "component_id")))
+        ends = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        met = ends.join(components, "id", "left").select(F.coalesce("component_id", "id").alias("component_id")).distinct()
+        # The members of the components that meet here are compared with each other too.
+        meeting = rest.union(components.join(met, "component_id", "left_semi").select("id", "component_id"))
+        more = linked_components(documents, sizes, meeting, shingle_words, percent)
+        components = connected_components(more.union(components.select("id", "component_id")).toDF("a", "b"))
     components = components.withColumnRenamed("id", "first")
     return (members.join(components, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
