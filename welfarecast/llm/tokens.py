@@ -56,9 +56,10 @@ class _Encoder(dict):
         return self.setdefault(piece, struct.pack(f"<{len(ids)}I", *ids))
 
     def encode(self, text: str) -> bytes:
-        # Where a blank or line feed stands alone between other characters, tokens end. Both
-        # lists are equal only if the text has no other white space and none at its ends.
-        if "\0" in text or text.split() != text.replace("\n", " ").split(" "):
+        # Where a blank or line feed stands alone between other characters, tokens end. All
+        # other white space is not printable.
+        flat = text.replace("\n", " ")
+        if not flat.isprintable() or "  " in flat or flat[:1] == " " or flat[-1:] == " ":
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         return b"".join(map(self.__getitem__, pieces))
