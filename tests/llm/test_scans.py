@@ -1,5 +1,7 @@
 """Decontamination, license notices, toxicity and URL filters."""
 
+import random
+
 import numpy as np
 from llm_text import prose
 
@@ -36,6 +38,36 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license_id) for r in license_notices(docs, notices).collect()} == {(i, name) for i, (name, _) in enumerate(NOTICES)}
 
 
+def test_license_notices_equal_brute_force(spark):
+    """Quoted notices with words changed, put in and left out, by the shingles they still hold."""
+    chance = random.Random(4)
+    notices = [(f"L{i}", " ".join(prose(200 + i, 5 + 3 * i))) for i in range(12)] + [("L1", " ".join(prose(300, 30))), ("short", "a b c d"), ("none", None)]
+    rows = [(998, None), (999, ""), (1000, " ".join([notices[0][1]] * 3000))]
+    for i in range(150):
+        words = notices[i % 13][1].split()
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(words))
+            words[at:at + chance.choice((0, 1))] = ["new"] * chance.choice((0, 1))
+        rows.append((i, " ".join(prose(400 + i, chance.randrange(30)) + words + prose(600 + i, chance.randrange(30)))))
+
+    def shingles(text):
+        words = (text or "").split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    expected = {}
+    for key, text in rows:
+        held = shingles(text)
+        for name, notice in notices:
+            own = shingles(notice)
+            if own and len(own & held) >= 0.8 * len(own):
+                expected[key, name] = max(expected.get((key, name), 0), len(own & held) / len(own))
+    docs = spark.createDataFrame([(*r, "x") for r in rows + rows[5:9]], "doc_id long, text string, notice string")
+    found = license_notices(docs, spark.createDataFrame(notices, "license_id string, text string")).collect()
+    assert {(r.doc_id, r.license_id): round(r.containment, 9) for r in found} == {k: round(v, 9) for k, v in expected.items()}
+    assert len(found) == len(expected) > 80
+    assert license_notices(docs.limit(0), spark.createDataFrame(notices, "license_id string, text string")).isEmpty()
+
+
 def test_license_headers_of_real_files(spark):
     texts = {
         "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',

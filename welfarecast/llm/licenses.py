@@ -4,8 +4,9 @@ Texts are read in overlapping windows of ``WINDOW`` word pairs that start every
 words. Each piece of ``STEP`` pairs of a notice lies wholly in one window of a text that
 quotes it, where it makes up half the pairs. Each band hashes the pairs anew and holds the
 smallest hash, which is then the piece's own with a probability of one half; that all
-``BANDS`` disagree has a probability of 2 ** -BANDS. The notices found that way are confirmed by the
-part of their shingles that stand in the text around the window.
+``BANDS`` disagree has a probability of 2 ** -BANDS. A window counts if it holds the whole
+piece, of which a notice quoted for the most part has one at least. The notices found that way
+are confirmed by the part of their shingles that stand in the text around the window.
 """
 
 from __future__ import annotations
@@ -62,30 +63,33 @@ for _id, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), (
             f"Licensed under CC {_id} {_version}.", f"under a Creative Commons {_name} {_version} {_reach} License", f"Creative Commons {_name} {_version} {_reach} Public License")]
 
 
-def _windows(hashed: DataFrame, pairs: int, *keys: str) -> DataFrame:
-    """Bands of every window of so many word pairs; pairs past the end are left out."""
+def _windows(hashed: DataFrame, pairs: int, words: int, *keys: str) -> DataFrame:
+    """Pairs and bands of every window of so many word pairs that has ``words`` words at least."""
     pair = [F.when(F.get("words", F.col("at") + i + 1).isNotNull(),
                    F.xxhash64(F.get("words", F.col("at") + i), F.get("words", F.col("at") + i + 1))).alias(f"p{i}") for i in range(pairs)]
     smallest = [F.when(F.col(f"p{i}").isNotNull(), F.xxhash64(f"p{i}", "number")) for i in range(pairs)] + [F.lit(None)]
-    return (hashed.select(*keys, "words", positions("words", 2, STEP).alias("at")).select(*keys, "at", *pair)
+    return (hashed.select(*keys, "words", positions("words", words, STEP).alias("at")).select(*keys, "at", *pair)
             .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-            .select(*keys, "at", F.xxhash64("number", F.least(*smallest)).alias("band")))
+            .select(*keys, "at", F.array(*[f"p{i}" for i in range(pairs)]).alias("pairs"), F.xxhash64("number", F.least(*smallest)).alias("band")))
 
 
 def license_notices(documents: DataFrame, notices: DataFrame, shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
     """Return doc_id, license_id and containment for every license a document quotes.
 
     ``containment`` is the part of a notice's word shingles that stand in the document
-    close together, whatever the punctuation; the best notice of a license counts. ``notices`` has license_id and
-    text; a notice of fewer words than a shingle matches nothing. Null and empty texts
-    quote nothing. Other columns are ignored.
+    close together, whatever the punctuation, and must be 0.6 at least for the search to find
+    them all; the best notice of a license counts. ``notices`` has license_id and text; a
+    notice of fewer words than a shingle matches nothing. Null and empty texts quote nothing.
+    Repeated rows give the same result once. An empty table gives no rows. Other columns are
+    ignored.
     """
     shingles = F.expr(f"transform(sequence(0, size(words) - {shingle_words}), i -> xxhash64(slice(words, i + 1, {shingle_words})))")
     templates = notices.select("license_id", plain_word_hashes("text").alias("words")).where(F.size("words") >= shingle_words)
     templates = stored(templates.select("license_id", "words", F.array_distinct(shingles).alias("shingles"), F.xxhash64("license_id", "words").alias("notice")), "notices")
-    bands = small(stored(_windows(templates, STEP, "notice", "words").select("notice", "band").distinct(), "bands"))
+    bands = small(stored(_windows(templates, STEP, STEP + 1, "notice").select("notice", "band", F.col("pairs").alias("piece")).distinct(), "bands"))
+    whole = F.size(F.array_except("piece", "pairs")) == 0
     lengths = templates.select("notice", F.size("words").alias("length"))
-    hits = stored(_windows(documents.select("doc_id", plain_word_hashes("text").alias("words")), WINDOW, "doc_id").join(bands, "band")
+    hits = stored(_windows(documents.select("doc_id", plain_word_hashes("text").alias("words")), WINDOW, 2, "doc_id").join(bands, "band").where(whole)
                   .select("doc_id", "notice", "at").distinct().join(small(lengths), "notice")
                   .groupBy("doc_id").agg(F.collect_list(F.struct("notice", "at", "length")).alias("hits")), "hits")
     near = F.expr(f"slice(words, greatest(at - length, 0) + 1, 2 * length + {WINDOW})")
