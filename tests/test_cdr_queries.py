@@ -43,6 +43,8 @@ CASES = [
     ("subscriber_active_days", cdr.subscriber_active_days_table, cdr_sql.SUBSCRIBER_ACTIVE_DAYS_SQL),
     ("home_tower_ties", cdr.home_tower_ties_table, cdr_sql.HOME_TOWER_TIES_SQL),
     ("home_tower_moves", cdr.home_tower_moves_table, cdr_sql.HOME_TOWER_MOVES_SQL),
+    ("tower_trips", cdr.tower_trips_table, cdr_sql.TOWER_TRIPS_SQL),
+    ("region_representation", cdr.region_representation_table, cdr_sql.REGION_REPRESENTATION_SQL),
     ("tower_features_weighted", cdr.tower_features_weighted_table, cdr_sql.TOWER_FEATURES_WEIGHTED_SQL),
 ]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from welfarecast.functions.aggregates import all_or_null_sum
@@ -53,3 +53,24 @@ def overlay_coverage(weights: DataFrame) -> DataFrame:
     return drop_unassigned(weights).groupBy("gnd_id").agg(
         F.count(F.lit(1)).alias("tower_count"),
         all_or_null_sum("weight").alias("coverage"))
+
+
+def region_representation(homes: DataFrame, intersections: DataFrame, persons: DataFrame) -> DataFrame:
+    """Subscribers living in each region next to its census population.
+
+    ``homes`` counts the subscribers at home at each tower, ``persons`` the people of each
+    region. A tower's subscribers spread over the regions it overlaps by area, sea left
+    out; a tower without such area places nobody. ``representation`` is the region's
+    ``penetration`` over that of all regions with a population: above 1, the call records
+    over-represent its people.
+    """
+    land = drop_unassigned(intersections)
+    tower_area = F.sum("intersection_area").over(Window.partitionBy("tower_id"))
+    shares = land.select("gnd_id", F.col("tower_id").alias("home_tower_id"), F.try_divide("intersection_area", tower_area).alias("share"))
+    placed = (shares.join(homes, "home_tower_id", "left").groupBy("gnd_id")
+              .agg(F.sum(F.col("subscriber_count") * F.col("share")).alias("subscribers")))
+    regions = (placed.join(drop_unassigned(persons.select("gnd_id", "persons")), "gnd_id", "full")
+               .select("gnd_id", F.coalesce("subscribers", F.lit(0.0)).alias("subscribers"), "persons")
+               .withColumn("penetration", F.try_divide("subscribers", "persons")).checkpoint(eager=True))
+    overall = regions.where("penetration is not null").agg(F.try_divide(F.sum("subscribers"), F.sum("persons"))).first()[0]
+    return regions.withColumn("representation", F.try_divide("penetration", F.lit(overall).cast("double")))

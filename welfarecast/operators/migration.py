@@ -1,11 +1,13 @@
-"""Flows between home towers: moves from one period to the next, and social ties."""
+"""Flows between towers: moves of homes from one period to the next, social ties and daily trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from welfarecast.operators.joins import salted_join
+from welfarecast.functions.expressions import all_not_null, haversine_km
+from welfarecast.operators.calls import distinct_locations
+from welfarecast.operators.joins import broadcast_if_small, salted_join
 from welfarecast.operators.mobility import home_tower, tower_rollup
 
 
@@ -44,3 +46,26 @@ def home_tower_ties(calls: DataFrame) -> DataFrame:
         pairs = salted_join(pairs, homes.toDF(party, tower), [party], "inner", contacts)
     return pairs.groupBy("tower_id", "other_tower_id").agg(
         F.sum("calls").alias("call_count"), F.count(F.lit(1)).alias("contact_pairs"))
+
+
+def tower_trips(calls: DataFrame, towers: DataFrame) -> DataFrame:
+    """Trips that successive calls of a day reveal, by pair of towers.
+
+    A subscriber's calls of one minute make a stop, at the smallest tower id; two stops in
+    a row at different towers make a trip. Calls without subscriber, date or time are left
+    out. The window sees at most one row for each minute of a subscriber's day, however many
+    calls they make. ``distance_km`` is NULL where a tower has no known location.
+    """
+    day = ["subscriber_id", "call_date_yyyymmdd"]
+    minute = [*day, "call_time_hhmm"]
+    stops = calls.where(all_not_null(minute)).groupBy(*minute).agg(F.min("tower_id").alias("from_tower_id"))
+    following = F.lead("from_tower_id").over(Window.partitionBy(*day).orderBy("call_time_hhmm"))
+    pair = ["from_tower_id", "to_tower_id"]
+    trips = (stops.withColumn("to_tower_id", following).where("from_tower_id <> to_tower_id")
+             .groupBy(*pair, "subscriber_id").agg(F.count(F.lit(1)).alias("trips"))
+             .groupBy(*pair).agg(F.sum("trips").alias("trip_count"), F.count(F.lit(1)).alias("subscriber_count")))
+    places = broadcast_if_small(distinct_locations(towers))
+    for end in ("from", "to"):
+        trips = trips.join(places.toDF(f"{end}_tower_id", f"{end}_latitude", f"{end}_longitude"), f"{end}_tower_id", "left")
+    distance = haversine_km("from_latitude", "from_longitude", "to_latitude", "to_longitude")
+    return trips.select(*pair, "trip_count", "subscriber_count", distance.alias("distance_km"))

@@ -349,6 +349,17 @@ def home_tower_ties_table(spark: SparkSession, root: str) -> DataFrame:
     return MG.home_tower_ties(clean_calls_table(spark, root))
 
 
+def tower_trips_table(spark: SparkSession, root: str) -> DataFrame:
+    return MG.tower_trips(_clean(spark, root), _towers(spark, root))
+
+
+def region_representation_table(spark: SparkSession, root: str) -> DataFrame:
+    """Home counts of the period against the census's persons by gender, which add up to all."""
+    t = load_tables(spark, root, "gnd_intersections", "census_counts")
+    persons = t["census_counts"].select("gnd_id", F.col("gen_total").alias("persons"))
+    return areal.region_representation(tower_home_counts_table(spark, root), t["gnd_intersections"], persons)
+
+
 def approx_contact_count_table(spark: SparkSession, root: str) -> DataFrame:
     return SK.approx_contact_count(_clean(spark, root))
 

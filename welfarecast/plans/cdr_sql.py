@@ -310,3 +310,34 @@ moves AS (
   FROM home_jan j JOIN home_feb f ON j.subscriber_id = f.subscriber_id GROUP BY 1, 2)
 SELECT *, subscriber_count / (SELECT sum(subscriber_count) FROM moves o WHERE o.from_tower_id = m.from_tower_id) AS share
 FROM moves m"""
+
+TOWER_TRIPS_SQL = f"""WITH {_P},
+stops AS (
+  SELECT subscriber_id, call_date_yyyymmdd AS day, call_time_hhmm AS minute, min(tower_id) AS tower
+  FROM calls_p WHERE call_date_yyyymmdd IS NOT NULL AND call_time_hhmm IS NOT NULL GROUP BY 1, 2, 3),
+trips AS (
+  SELECT a.tower AS from_tower_id, b.tower AS to_tower_id, a.subscriber_id
+  FROM stops a ASOF JOIN stops b ON a.subscriber_id = b.subscriber_id AND a.day = b.day AND a.minute < b.minute
+  WHERE a.tower <> b.tower)
+SELECT from_tower_id, to_tower_id, count(*) AS trip_count, count(DISTINCT subscriber_id) AS subscriber_count,
+       2 * 6378.137 * asin(sqrt(any_value(
+         pow(sin(radians(t.latitude - f.latitude) / 2), 2) + cos(radians(f.latitude)) * cos(radians(t.latitude))
+         * pow(sin(radians(t.longitude - f.longitude) / 2), 2)))) AS distance_km
+FROM trips LEFT JOIN loc f ON from_tower_id = f.location_id LEFT JOIN loc t ON to_tower_id = t.location_id
+GROUP BY 1, 2"""
+
+REGION_REPRESENTATION_SQL = f"""WITH {_P},
+homes AS (SELECT home_tower_id, count(*) AS n FROM home_p GROUP BY 1),
+land AS (SELECT * FROM gnd_intersections WHERE gnd_id <> 0),
+areas AS (SELECT tower_id, sum(intersection_area) AS area FROM land GROUP BY 1 HAVING sum(intersection_area) <> 0),
+ids AS (SELECT gnd_id FROM land UNION SELECT gnd_id FROM census_counts WHERE gnd_id <> 0),
+placed AS (
+  SELECT ids.gnd_id, coalesce((
+    SELECT sum(h.n * l.intersection_area / a.area) FROM land l JOIN areas a ON a.tower_id = l.tower_id
+    JOIN homes h ON h.home_tower_id = l.tower_id WHERE l.gnd_id = ids.gnd_id), 0.0) AS subscribers
+  FROM ids),
+counted AS (
+  SELECT p.*, c.gen_total AS persons, p.subscribers / nullif(c.gen_total, 0) AS penetration
+  FROM placed p LEFT JOIN census_counts c ON c.gnd_id = p.gnd_id)
+SELECT *, penetration / (SELECT nullif(sum(subscribers), 0) / sum(persons) FROM counted WHERE penetration IS NOT NULL) AS representation
+FROM counted"""
