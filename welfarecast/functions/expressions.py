@@ -68,3 +68,29 @@ def all_not_null(cols: list[str]) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def utm_metres(latitude: Column | str, longitude: Column | str, meridian: float) -> tuple[Column, Column]:
+    """Easting and northing of WGS84 degrees in the northern UTM zone around ``meridian``.
+
+    The transverse Mercator series in the third flattening n, up to its fourth power, is
+    exact to less than a millimetre within the zone.
+    """
+    flattening = 1 / 298.257223563
+    n = flattening / (2 - flattening)
+    radius = 0.9996 * EQUATORIAL_RADIUS_KM * 1000 / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+    terms = [n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180,
+             13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
+             61 * n**3 / 240 - 103 * n**4 / 140,
+             49561 * n**4 / 161280]
+    eccentricity = 2 * n**0.5 / (1 + n)
+    sine = F.sin(F.radians(col_(latitude)))
+    from_meridian = F.radians(col_(longitude) - F.lit(meridian))
+    conformal = F.sinh(F.atanh(sine) - F.lit(eccentricity) * F.atanh(F.lit(eccentricity) * sine))
+    up = F.atan2(conformal, F.cos(from_meridian))
+    across = F.atanh(F.sin(from_meridian) / F.sqrt(1 + conformal * conformal))
+    easting, northing = across, up
+    for i, term in enumerate(terms, start=1):
+        easting = easting + F.lit(term) * F.cos(2 * i * up) * F.sinh(2 * i * across)
+        northing = northing + F.lit(term) * F.sin(2 * i * up) * F.cosh(2 * i * across)
+    return F.lit(500_000.0) + F.lit(radius) * easting, F.lit(radius) * northing

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from welfarecast.functions.expressions import all_not_null
-from welfarecast.operators import geometry as G, prepare as PR, ranks, regression as R, weights as WT
+from welfarecast.operators import geometry as G, overlay, prepare as PR, ranks, regression as R, weights as WT
 from welfarecast.plans.indices import RegionInputs, materialize
 from welfarecast.sources.csv_files import read_csv, write_csv
+from welfarecast.sources.tables import load_tables
 
 # The compact design used for model comparison: the census index against one usage,
 # one mobility, one light, one density and one remoteness predictor.
@@ -36,6 +37,9 @@ LOGDET_LAMBDAS = [-0.5, 0.5, 0.8, 0.9, 0.95]
 # Order of the reported Chebyshev traces.
 TRACE_ORDER = 16
 
+# Central meridian of the boundaries' projection, UTM zone 44N (EPSG:32644).
+BOUNDARY_MERIDIAN = 81.0
+
 
 class SpatialStudy:
     """One sample, its row-standardised weights and the fits made on it."""
@@ -253,6 +257,12 @@ def island_regions_table(spark: SparkSession, root: str) -> DataFrame:
     return G.island_regions(m.tables["gnd_polygons"], m.vertices(), m.edges())
 
 
+def tower_region_overlay_table(spark: SparkSession, root: str) -> DataFrame:
+    """The overlay computed anew, in place of one delivered from a GIS."""
+    t = load_tables(spark, root, "tower_locations", "gnd_polygons")
+    return overlay.tower_region_overlay(G.region_vertices(t["gnd_polygons"]), t["tower_locations"], BOUNDARY_MERIDIAN)
+
+
 def regression_design_table(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).design_frame()
 
