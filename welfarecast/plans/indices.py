@@ -34,22 +34,31 @@ class RegionInputs:
     """Lazily built region-level tables of one run, each materialised once.
 
     The raw tables come from ``<name>.parquet`` below ``root``, or from ``tables``.
+    ``calls`` are clean calls to use in place of those of the whole reporting period.
     """
 
     TABLES = ("cdr_calls", "cell_lookup", "tower_locations", "gnd_intersections", "gnd_areas", "census_counts", "satellite_covariates")
 
     def __init__(self, spark: SparkSession, root: str | None, run_dir: str | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, calls: DataFrame | None = None):
         self.spark = spark
         self.run = run_dir or new_run_dir(spark, "regions")
         self._cache: dict[str, object] = {}
         self.tables = load_tables(spark, root, *self.TABLES) if tables is None else tables
+        self.calls = calls
 
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
+    def clean_calls(self) -> DataFrame:
+        if self.calls is not None:
+            return self.calls
+        t, period = self.tables, (cdr.PERIOD_START, cdr.PERIOD_END)
+        path = write_stage(C.clean_calls(t["cdr_calls"], t["cell_lookup"], *period), self.run, "clean_calls", *period)
+        return cdr.read_clean_calls(self.spark, path)
+
     def region_features(self) -> DataFrame:
         """Region features from the CDR chain, written once per run.
 
@@ -58,9 +67,8 @@ class RegionInputs:
         tower and region tables are written for the passes that follow.
         """
         def build():
-            t, period = self.tables, (cdr.PERIOD_START, cdr.PERIOD_END)
-            clean = write_stage(C.clean_calls(t["cdr_calls"], t["cell_lookup"], *period), self.run, "clean_calls", *period)
-            feats = TW.subscriber_features(cdr.read_clean_calls(self.spark, clean), t["tower_locations"])
+            t = self.tables
+            feats = TW.subscriber_features(self.clean_calls(), t["tower_locations"])
             towers = self.tower_hand_off(TW.tower_means(feats))
             weights = areal.overlay_weights(t["gnd_intersections"], t["gnd_areas"])
             return materialize(areal.areal_interpolate(towers, weights, value_key="tower_id"), self.run, "region_features")

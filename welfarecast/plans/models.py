@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from welfarecast.functions.expressions import all_not_null
 from welfarecast.operators import geometry as G, overlay, prepare as PR, ranks, regression as R, weights as WT
+from welfarecast.plans import cdr
 from welfarecast.plans.indices import RegionInputs, materialize
+from welfarecast.session import new_run_dir, table_path
 from welfarecast.sources.csv_files import read_csv, write_csv
 from welfarecast.sources.tables import load_tables
 
@@ -31,6 +33,9 @@ DESIGN_SOURCES = {"mobile": DESIGN_PREDICTORS[:2], "satellite": DESIGN_PREDICTOR
 # Seeds of the splits over which the final model is scored; the first is that of the job.
 SCORE_SEEDS = (PR.SPLIT_SEED, 2023, 2024, 2025, 2026)
 
+# Two periods of 28 days: the model is fitted on the first and applied to the second.
+FITTED_PERIOD, NEWER_PERIOD = (20130104, 20130201), (20130201, 20130301)
+
 # Values of lambda at which the log-determinant is reported.
 LOGDET_LAMBDAS = [-0.5, 0.5, 0.8, 0.9, 0.95]
 
@@ -236,6 +241,11 @@ class RegionModels(RegionInputs):
         return (self.log_inputs().where(all_not_null(DESIGN_PREDICTORS) & F.col("pc_1").isNull())
                 .join(self.with_shape(), "gnd_id", "left_semi").select("gnd_id", *DESIGN_PREDICTORS))
 
+    def predictors(self) -> DataFrame:
+        """Regions with a boundary and all design predictors, census index or not."""
+        return (self.log_inputs().where(all_not_null(DESIGN_PREDICTORS))
+                .join(self.with_shape(), "gnd_id", "left_semi").select("gnd_id", *DESIGN_PREDICTORS))
+
     def study(self) -> SpatialStudy:
         return self._memo("study", lambda: SpatialStudy(self.design_frame(), self.edges(), "pc_1", DESIGN_PREDICTORS))
 
@@ -343,6 +353,36 @@ def source_contributions_table(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).study().contributions(DESIGN_SOURCES)
 
 
+def updated_estimates(fitted: RegionModels, newer: RegionModels) -> DataFrame:
+    """Each region's estimate by the predictors of two periods, with the model of the first.
+
+    Only regions with all predictors in both periods count, also as neighbours. One pass sums
+    the neighbours of both periods, so equal predictors give exactly equal estimates.
+    """
+    fit = fitted.study().sdem()
+    later = {x: f"later_{x}" for x in DESIGN_PREDICTORS}
+    both = materialize(fitted.predictors().join(newer.predictors().withColumnsRenamed(later), "gnd_id"), newer.run, "both_periods")
+    weights = WT.row_standardize(fitted.edges(), both.select("gnd_id"))
+    lagged = WT.spatial_lag(both, weights, [*DESIGN_PREDICTORS, *later.values()], prefix=R.lag_name(""))
+
+    def estimate(names: dict[str, str]):
+        columns = {R.INTERCEPT: F.lit(1.0), **{x: F.col(c) for x, c in names.items()},
+                   **{R.lag_name(x): F.col(R.lag_name(c)) for x, c in names.items()}}
+        return reduce(lambda total, term: total + F.lit(float(term[1])) * columns[term[0]], zip(fit.terms, fit.beta), F.lit(0.0))
+
+    estimates = lagged.select("gnd_id", estimate({x: x for x in DESIGN_PREDICTORS}).alias("earlier_fit"), estimate(later).alias("later_fit"))
+    return estimates.withColumn("change", F.col("later_fit") - F.col("earlier_fit"))
+
+
+def updated_region_estimates_table(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates of February 2013 by the model of January; the raw calls are read once."""
+    calls = cdr.clean_calls_by_period_job(spark, table_path(root, "cdr_calls"), table_path(root, "cell_lookup"),
+                                          [FITTED_PERIOD, NEWER_PERIOD], new_run_dir(spark, "calls"))
+    fitted, newer = (RegionModels(spark, root, calls=calls.where(F.col("period_start") == start).drop("period_start"))
+                     for start, _ in (FITTED_PERIOD, NEWER_PERIOD))
+    return updated_estimates(fitted, newer)
+
+
 # ---------------------------------------------------------------------------------------
 # The final job: prepared frame, training fit, predictions for every region
 # ---------------------------------------------------------------------------------------
