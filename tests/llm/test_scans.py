@@ -31,6 +31,32 @@ def test_decontamination_finds_long_passages(spark):
     assert found == {(0, 5): 0.76, (1, 5): 1.0, (2, 6): 1.0, (3, 6): 0.94}
 
 
+def test_decontamination_equals_brute_force(spark):
+    """Items of 5 to 15 words with any words replaced, in texts that also repeat one very often."""
+    chance = random.Random(8)
+    items = {size: prose(700 + size, size) for size in range(5, 16)}
+    rows = [(i, " ".join(["other"] * (i < 5) + ["changed" if at == i else w for at, w in enumerate(items[5])])) for i in range(6)]
+    for i in range(6, 250):
+        size = chance.randrange(5, 16)
+        gone = set(chance.sample(range(size), chance.randrange(size // 4 + 2)))
+        words = ["changed" if at in gone else w for at, w in enumerate(items[size])]
+        rows.append((i, " ".join(["before"] * chance.randrange(4) + words + ["after"] * chance.randrange(4))))
+    rows += [(900, " " + "\t".join(items[7]) + "\n"), (901, " ".join(items[12] * 10000)), (902, None), (903, "")]
+
+    expected = {}
+    for key, text in rows:
+        words = (text or "").split()[:50]
+        for size, item in items.items():
+            best = max((sum(a == b for a, b in zip(item, words[at:at + size])) for at in range(len(words))), default=0)
+            if 5 * best >= 4 * size:
+                expected[key, size] = round(best / size, 9)
+    docs = spark.createDataFrame([(*r, 1) for r in rows + rows[:3]], "doc_id long, text string, item_id int")
+    benchmark = spark.createDataFrame([(k, " ".join(w), "x") for k, w in items.items()], "item_id long, text string, words string")
+    found = contaminated_documents(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id): round(r.overlap, 9) for r in found} == expected and len(found) == len(expected) > 100
+    assert contaminated_documents(docs.limit(0), benchmark).isEmpty() and contaminated_documents(docs, benchmark.limit(0)).isEmpty()
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(i, 15 + i)) + "\n" + text + "\n" + " ".join(prose(i + 50, 9)) for i, (_, text) in enumerate(NOTICES)]
     docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, "License"), (92, "licensed under the apple tree")], "doc_id long, text string")

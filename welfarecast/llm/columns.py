@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def word_hashes(text: str) -> Column:
     """Hashes of the lower-cased words of a text column, in order; empty for null."""
     words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
 def plain_word_hashes(text: str) -> Column:
