@@ -17,6 +17,7 @@ import pytest
 
 from table_checks import assert_same_rows, data_dir, rows_of_spark
 from welfarecast.operators import calls as C, mobility as M, usage as U
+from welfarecast.plans import cdr, streams
 from welfarecast.plans.cdr import PERIOD_END, PERIOD_START, read_clean_calls
 from welfarecast.sources.tables import load_tables
 from welfarecast.streaming import calls_stream as CS
@@ -88,6 +89,20 @@ def test_home_tower_stream_restart(spark, arrivals):
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
+@pytest.mark.parametrize("stream,batch", [
+    (streams.clean_calls_stream_table, cdr.clean_calls_table),
+    (streams.home_tower_stream_table, cdr.home_tower_table),
+], ids=["clean_calls", "home_tower"])
+def test_calls_delivered_as_a_folder_of_part_files(spark, arrivals, stream, batch):
+    root = tempfile.mkdtemp(prefix="folder-")
+    os.mkdir(f"{root}/cdr_calls.parquet")
+    _deliver(f"{root}/cdr_calls.parquet", arrivals, 0, N_FILES)
+    pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "cell_lookup.parquet")), f"{root}/cell_lookup.parquet")
+    want = batch(spark, root)
+    assert want.count() > 0
+    assert_same_rows(rows_of_spark(stream(spark, root).select(*want.columns)), rows_of_spark(want))
+
+
 def test_replayed_batch_is_idempotent(spark, arrivals):
     """Writing the same batch id twice leaves one copy in the upsert log."""
     out = tempfile.mkdtemp(prefix="upsert-")

@@ -37,13 +37,14 @@ def raw_call_stream(spark: SparkSession, source_dir: str, glob: str = RAW_GLOB,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw call files of ``source_dir`` as a stream, oldest file first, declared schema.
 
-    ``max_files_per_trigger`` bounds a micro-batch; by default each batch takes every
+    ``glob`` names the deliveries: single files, or folders of part files as Spark writes
+    them. ``max_files_per_trigger`` bounds a micro-batch; by default each batch takes every
     file that has arrived.
     """
-    reader = spark.readStream.schema(CDR_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(CDR_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def _trigger(writer, available_now: bool):
