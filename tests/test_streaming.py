@@ -91,8 +91,9 @@ def test_home_tower_stream_restart(spark, arrivals):
 
 @pytest.mark.parametrize("stream,batch", [
     (streams.clean_calls_stream_table, cdr.clean_calls_table),
+    (streams.usage_features_stream_table, cdr.usage_features_table),
     (streams.home_tower_stream_table, cdr.home_tower_table),
-], ids=["clean_calls", "home_tower"])
+], ids=["clean_calls", "usage", "home_tower"])
 def test_calls_delivered_as_a_folder_of_part_files(spark, arrivals, stream, batch):
     root = tempfile.mkdtemp(prefix="folder-")
     os.mkdir(f"{root}/cdr_calls.parquet")
