@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from welfarecast.functions.aggregates import normalized_entropy
 from welfarecast.functions.distributions import chi2_upper, normal_two_sided, t_two_sided
-from welfarecast.functions.expressions import haversine_km, is_night
+from welfarecast.functions.expressions import haversine_km, is_night, packed_id, unpacked_id
 
 
 def test_tail_probabilities():
@@ -70,3 +70,11 @@ def test_haversine_and_night(spark):
     assert math.isclose(rows[2]["km"], 2 * math.pi * 6378.137 / 360, rel_tol=1e-12)
     assert rows[1]["km"] is None and rows[3]["km"] == 0.0
     assert [r["n"] for r in rows] == [True, True, False, False]
+
+
+def test_packed_ids_stay_different_and_come_back(spark):
+    ids = ["00ff", "00FF", "0ff", "ff", "", " 00ff", "00ff ", "\x00", "x", "é", "\x00ff", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    assert df.select("packed").distinct().count() == len(ids)
+    assert all(r["id"] == r["back"] for r in df.select("id", unpacked_id("packed").alias("back")).collect())
+    assert df.where("length(packed) = 3 and id = '00ff'").count() == 1

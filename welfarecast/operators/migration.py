@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from welfarecast.functions.expressions import all_not_null, haversine_km
-from welfarecast.operators.calls import distinct_locations
-from welfarecast.operators.joins import broadcast_if_small, salted_join
+from welfarecast.operators.calls import distinct_locations, night_calls, pack_parties
+from welfarecast.operators.joins import broadcast_if_small, frequent_keys, salted_join
 from welfarecast.operators.mobility import home_tower, tower_rollup
 
 
@@ -38,12 +38,14 @@ def home_tower_ties(calls: DataFrame) -> DataFrame:
     bulk caller brings a row for each contact, not for each call; the joins split parties
     with very many contacts. Calls with a party that has no home are left out.
     """
-    homes = home_tower(tower_rollup(calls)).select("subscriber_id", "home_tower_id").checkpoint(eager=True)
-    pairs = (calls.where("subscriber_id is not null and other_id is not null").groupBy("subscriber_id", "other_id")
-             .agg(F.count(F.lit(1)).alias("calls")).checkpoint(eager=True))
+    calls = pack_parties(calls)
+    homes = home_tower(tower_rollup(night_calls(calls))).select("subscriber_id", "home_tower_id").checkpoint(eager=True)
+    contact_pairs = (calls.where("subscriber_id is not null and other_id is not null").groupBy("subscriber_id", "other_id")
+                     .agg(F.count(F.lit(1)).alias("calls")).checkpoint(eager=True))
+    pairs = contact_pairs
     for party, tower in (("subscriber_id", "tower_id"), ("other_id", "other_tower_id")):
-        contacts = pairs.groupBy(party).agg(F.count(F.lit(1)).alias("rows"))
-        pairs = salted_join(pairs, homes.toDF(party, tower), [party], "inner", contacts)
+        # Counted before any join, so that the first join runs once.
+        pairs = salted_join(pairs, homes.toDF(party, tower), [party], "inner", frequent_keys(contact_pairs, party))
     return pairs.groupBy("tower_id", "other_tower_id").agg(
         F.sum("calls").alias("call_count"), F.count(F.lit(1)).alias("contact_pairs"))
 
