@@ -8,7 +8,8 @@ import re
 import pytest
 
 from table_checks import data_dir
-from welfarecast.operators import areal, calls as C, towers as TW
+from welfarecast.operators import areal, calls as C, mobility as M, towers as TW
+from welfarecast.operators.joins import frequent_keys
 from welfarecast.sources.tables import load_tables
 
 
@@ -74,3 +75,30 @@ def test_raw_calls_are_combined_before_every_shuffle(spark, tables):
     assert shuffles
     bad = [e.toString()[:200] for e in shuffles if any(_uncombined_raw_below(c) for c in _children(e))]
     assert not bad, bad
+
+
+def _shuffles_by(spark, df, column):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shuffles = _shuffles(df._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return [e for e in shuffles if column in e.outputPartitioning().toString()]
+
+
+def test_mobility_deals_its_rows_by_subscriber_once(spark, tables):
+    """One shuffle combines the calls of a night, one serves all steps per subscriber."""
+    calls = C.clean_calls(tables["cdr_calls"], tables["cell_lookup"], 20130101, 20130301)
+    assert len(_shuffles_by(spark, M.mobility_features(calls, tables["tower_locations"]), "subscriber_id")) == 2
+
+
+def test_feature_shuffles_carry_packed_ids(spark, tables):
+    calls = C.clean_calls(tables["cdr_calls"], tables["cell_lookup"], 20130101, 20130301)
+    shuffles = _shuffles_by(spark, TW.subscriber_features(calls, tables["tower_locations"]), "subscriber_id")
+    assert {e.schema().apply("subscriber_id").dataType().typeName() for e in shuffles} == {"binary"}
+
+
+def test_frequent_keys_are_counted_exactly(spark):
+    calls = spark.createDataFrame([("a",)] * 5 + [("b",)] * 4 + [("c",), (None,)], "party string")
+    assert {r["party"]: r["rows"] for r in frequent_keys(calls, "party", hot_rows=4).collect()} == {"a": 5}
+    assert frequent_keys(calls, "party").isEmpty()
