@@ -57,6 +57,27 @@ def test_archives_round_trip(spark):
     assert found["<urn:page:3>"].refers_to == "<urn:page:1>" and found["<urn:page:3>"].payload_bytes == len(long.encode())
 
 
+def test_archives_hold_a_gzip_member_for_each_record(spark):
+    """Also where the size of a record fills all its bytes; together they take less space than the pages."""
+    import gzip
+    import zlib
+    pages = spark.createDataFrame([(i, "http://a", f"<p>{i}</p>" * 500) for i in range(20)] + [(20, "http://b", "é" * (9 << 20))], "page_id long, url string, html string")
+    path = new_run_dir(spark, "warc")
+    write_warc(pages, path)
+    files = [r.content for r in spark.read.format("binaryFile").load(path).collect()]
+    members = []
+    for rest in map(bytes, files):
+        assert gzip.decompress(rest).count(b"WARC/1.1\r\n") > 0 or not rest
+        while rest:
+            unpack = zlib.decompressobj(31)
+            members.append(unpack.decompress(rest))
+            rest = unpack.unused_data
+    assert sorted(m.count(b"WARC/1.1\r\n") for m in members) == [0] + [1] * 21
+    assert sum(map(len, files)) < 20 * 2000
+    found = {r.record_id: r.payload_bytes for r in read_warc(spark, path).select("record_id", "payload_bytes").collect()}
+    assert len(found) == 21 and None not in found and found["<urn:page:20>"] == 18 << 20
+
+
 def test_salvage_goes_on_behind_damage():
     """The damage is made up: a broken length, garbage, and a gzip member cut short."""
     import gzip

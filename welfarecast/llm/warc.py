@@ -1,9 +1,9 @@
 """Web archives: writing WARC files and reading them back, damaged ones too.
 
-Records are written as text rows that end in the two line breaks which close a record, so
-every file is a plain WARC file. The reader takes whole files. Where a record fails its
-checks, it searches for the next gzip member or version line that starts a valid record,
-goes on there, and reports the bytes between as a gap.
+Every record is a gzip member of its own, the usual form of compressed archives: a damaged
+spot costs one record only. The reader takes whole files, compressed or plain. Where a record
+fails its checks, it searches for the next gzip member or version line that starts a valid
+record, goes on there, and reports the bytes between as a gap.
 """
 
 from __future__ import annotations
@@ -26,6 +26,25 @@ FILE_BYTES = 16 << 20
 _VERSION = b"WARC/1."
 _MEMBER = b"\x1f\x8b\x08"
 _END = b"\r\n\r\n"
+# So many bytes of a gzip member are unpacked at once.
+_PIECE = 16 << 10
+
+
+def _gzip(content: bytes) -> bytes:
+    pack = zlib.compressobj(wbits=31)
+    return pack.compress(content) + pack.flush()
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is always zero.
+
+    A member ends in the size of its content, whose highest byte is zero below 16 MB; an empty
+    member follows larger ones.
+    """
+    empty = _gzip(b"")
+    for batch in batches:
+        members = (_gzip(record.as_py().encode()) for record in batch["record"])
+        yield pa.record_batch([pa.array([(m + empty if m[-1] else m)[:-1] for m in members], pa.binary())], ["member"])
 
 
 def write_warc(pages: DataFrame, path: str) -> None:
@@ -52,8 +71,10 @@ def write_warc(pages: DataFrame, path: str) -> None:
                        F.concat(F.lit("Content-Length: "), (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))).cast("string")))
     record = F.concat(head, F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(html))
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    (records.select(record.alias("value")).repartition(total // FILE_BYTES + 1)
-     .write.option("lineSep", "\r\n\r\n").text(path))
+    members = records.select(F.concat(record, F.lit("\r\n\r\n")).alias("record")).mapInArrow(_members, "member binary")
+    # Text files hold the bytes as they are, and the separator is the last byte of each member.
+    (members.repartition(total // FILE_BYTES + 1).select(F.col("member").cast("string"))
+     .write.option("lineSep", "\0").text(path))
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -81,14 +102,17 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
 
 def _member(data: bytes, at: int) -> tuple[list[tuple[dict[str, str] | None, bytes]], int]:
     """Headers and block of all records and gaps in the gzip member at ``at``, and its end;
-    nothing if it is damaged or holds no valid record."""
-    unpack = zlib.decompressobj(31)
+    nothing and ``at`` if it is damaged or its content has no valid record."""
+    unpack, content, end = zlib.decompressobj(31), [], at
     try:
-        content = unpack.decompress(data[at:])
+        while end < len(data) and not unpack.eof:
+            content.append(unpack.decompress(data[end: end + _PIECE]))
+            end = min(end + _PIECE, len(data))
     except zlib.error:
         return [], at
-    found = [entry[2:] for entry in salvage(content, packed=False)] if unpack.eof else []
-    return found if any(headers is not None for headers, _ in found) else [], len(data) - len(unpack.unused_data)
+    found = [entry[2:] for entry in salvage(b"".join(content), packed=False)]
+    valid = unpack.eof and (not found or any(headers is not None for headers, _ in found))
+    return (found, end - len(unpack.unused_data)) if valid else ([], at)
 
 
 def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
@@ -102,7 +126,7 @@ def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[s
         else:
             record = _record(data, at)
             found, end = ([record[:2]], record[2]) if record else ([], at)
-        if found:
+        if end > at:
             if gap < at:
                 yield gap, at, None, b""
             for headers, block in found:
