@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -144,3 +145,24 @@ def test_final_job(spark, inputs):
         assert math.isclose(mine.mean_error, e.mean(), rel_tol=1e-6, abs_tol=1e-9)
         assert both.n == mine.n + another.n and math.isclose(both.rmse, (mine.rmse + another.rmse) / 2, rel_tol=1e-12)
         assert math.isclose(both.rmse_sd, abs(mine.rmse - another.rmse) / math.sqrt(2), rel_tol=1e-9)
+
+
+def test_splits_are_scored_side_by_side(spark, inputs, monkeypatch):
+    """Each of these splits waits for the other one."""
+    other = models.RegionModels(spark, None, tables=inputs.tables)
+    other._cache.update({name: None for name in ("model_inputs", "edges")})
+    together = Barrier(2, timeout=60)
+
+    class Waiting:
+        def __init__(self, inputs, seed):
+            self.seed = seed
+
+        def predictions(self):
+            together.wait()
+
+        def scores(self, predictions):
+            return spark.createDataFrame([("train", 10, float(self.seed), 0.0)], "split string, n long, rmse double, mean_error double")
+
+    monkeypatch.setattr(models, "FinalModel", Waiting)
+    found = {r.seed: (r.n, r.rmse) for r in models.cross_validated_scores(other, (1, 2)).collect()}
+    assert found == {"1": (10, 1.0), "2": (10, 2.0), "all": (20, 1.5)}
