@@ -98,6 +98,12 @@ def test_feature_shuffles_carry_packed_ids(spark, tables):
     assert {e.schema().apply("subscriber_id").dataType().typeName() for e in shuffles} == {"binary"}
 
 
+def test_usage_needs_no_shuffle_of_its_own(spark, tables):
+    """Two shuffles serve the roll-up by tower, which carries usage, and two that by contact."""
+    calls = C.clean_calls(tables["cdr_calls"], tables["cell_lookup"], 20130101, 20130301)
+    assert len(_shuffles_by(spark, TW.subscriber_features(calls, tables["tower_locations"]), "subscriber_id")) == 4
+
+
 def test_frequent_keys_are_counted_exactly(spark):
     calls = spark.createDataFrame([("a",)] * 5 + [("b",)] * 4 + [("c",), (None,)], "party string")
     assert {r["party"]: r["rows"] for r in frequent_keys(calls, "party", hot_rows=4).collect()} == {"a": 5}
